@@ -8,14 +8,22 @@ operators they compose live in :mod:`clickscope.operators`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.operators import anomalies as anomaly_ops
 from clickscope.operators import attribution as attribution_ops
 from clickscope.operators import funnel as funnel_ops
+from clickscope.operators import metrics as metric_ops
+from clickscope.operators import quality as quality_ops
 from clickscope.operators import sessions as session_ops
 from clickscope.sources import tables
 
+# The close of the reporting period the shop's tables cover (January 2024): the
+# default run instant of KPI snapshots and the as-of instant of RFM scores.
+PERIOD_END = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+
 
 def daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Views, cart adds and purchases per category, device, referrer and UTC day."""
@@ -99,3 +107,104 @@ def time_decay_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's value split over touches in 24 hours with a 12-hour half-life."""
     return attribution_ops.time_decay_touch(tables.site_events(spark, folder),
                                             tables.shop_orders(spark, folder))
+
+
+def kpi_snapshot(spark: SparkSession, folder: str, run_ts: dt.datetime = PERIOD_END) -> DataFrame:
+    """One row of run KPIs: event and order rows, revenue, average order value, conversion."""
+    return metric_ops.kpi_snapshot(tables.site_events(spark, folder), tables.shop_orders(spark, folder), run_ts)
+
+
+def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPI snapshot per UTC day."""
+    return metric_ops.daily_kpis(tables.site_events(spark, folder), tables.shop_orders(spark, folder))
+
+
+def events_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Clickstream rows per event type."""
+    return metric_ops.events_by_type(tables.site_events(spark, folder))
+
+
+def top_products_placeholder(spark: SparkSession, folder: str) -> DataFrame:
+    """Best sellers as the original batch job computed them (every order on product 1)."""
+    return metric_ops.top_products_placeholder(tables.shop_orders(spark, folder), tables.products(spark, folder))
+
+
+def top_products_by_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ranked by order lines, with catalog attributes."""
+    return metric_ops.top_products_by_lines(tables.order_lines(spark, folder), tables.products(spark, folder))
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct active users and buyers per UTC day."""
+    return metric_ops.daily_active_users(tables.site_events(spark, folder), tables.shop_orders(spark, folder))
+
+
+def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, distinct users and distinct session tokens per hour, device and referrer."""
+    return metric_ops.hourly_traffic(tables.site_events(spark, folder))
+
+
+def top_users_by_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most active accounts, to spot crawlers and heavy users."""
+    return metric_ops.top_users_by_events(tables.site_events(spark, folder))
+
+
+def user_rfm(spark: SparkSession, folder: str, as_of: dt.datetime = PERIOD_END) -> DataFrame:
+    """Recency, frequency and monetary value per buyer."""
+    return metric_ops.user_rfm(tables.shop_orders(spark, folder), as_of)
+
+
+def weekly_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly cohort retention of clickstream users."""
+    return metric_ops.weekly_retention_cohorts(tables.site_events(spark, folder))
+
+
+def category_daily_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and list-price value sold per category and order day."""
+    return metric_ops.category_daily_units(tables.order_lines(spark, folder), tables.shop_orders(spark, folder),
+                                           tables.products(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts per column of the five shop tables."""
+    return quality_ops.null_profile({name: tables.read_table(spark, folder, name) for name in tables.SCHEMAS})
+
+
+def vocabulary_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside the documented vocabularies."""
+    return quality_ops.vocabulary_violations(tables.site_events(spark, folder), tables.products(spark, folder))
+
+
+def canonical_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The clickstream with event types and devices folded to the documented values."""
+    return quality_ops.canonical_events(tables.site_events(spark, folder))
+
+
+def order_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids that occur with differing rows."""
+    return quality_ops.order_corrections(tables.shop_orders(spark, folder))
+
+
+def orphan_event_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products named by events that the catalog lacks."""
+    return quality_ops.orphan_event_products(tables.site_events(spark, folder), tables.products(spark, folder))
+
+
+def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose order header never arrived."""
+    return quality_ops.orphan_order_lines(tables.order_lines(spark, folder), tables.shop_orders(spark, folder))
+
+
+def duplicate_catalog_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog ids listed more than once."""
+    return quality_ops.duplicate_catalog_keys(tables.products(spark, folder))
+
+
+def buyers_without_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers that attribution can never credit: no clickstream rows at all."""
+    return quality_ops.buyers_without_events(tables.site_events(spark, folder), tables.shop_orders(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-arrival counts and the largest delay per event day."""
+    return quality_ops.late_arrival_report(tables.site_events(spark, folder))

@@ -18,7 +18,12 @@ from clickscope.operators import funnel as funnel_ops
 from clickscope.operators import metrics as metric_ops
 from clickscope.operators import quality as quality_ops
 from clickscope.operators import sessions as session_ops
-from clickscope.sources import tables
+from clickscope.operators import catalog as catalog_ops
+from clickscope.plans import batch as batch_plan
+from clickscope.plans import history as history_plan
+from clickscope.plans import sinks
+from clickscope.sources import landing, synthetic, tables
+from clickscope.sparkenv import scratch_path
 
 # The close of the reporting period the shop's tables cover (January 2024): the
 # default run instant of KPI snapshots and the as-of instant of RFM scores.
@@ -208,3 +213,90 @@ def buyers_without_events(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """Late-arrival counts and the largest delay per event day."""
     return quality_ops.late_arrival_report(tables.site_events(spark, folder))
+
+
+def load_events_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed clickstream rows from the raw events.csv drops."""
+    return landing.load_events_drops(tables.landing_lines(spark, folder))
+
+
+def load_orders_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order rows from the raw orders.csv drops."""
+    return landing.load_orders_drops(tables.landing_lines(spark, folder))
+
+
+def load_catalog_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed product rows from the raw catalog.csv drops."""
+    return landing.load_catalog_drops(tables.landing_lines(spark, folder))
+
+
+def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw drop lines the loaders drop or partly null, with the first reason."""
+    return landing.quarantine(tables.landing_lines(spark, folder))
+
+
+def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The product table after merging every catalog drop by product_id, latest drop winning."""
+    drops = landing.load_drops(tables.landing_lines(spark, folder), "catalog.csv", with_position=True)
+    return catalog_ops.upsert_latest(tables.products(spark, folder), drops)
+
+
+def synth_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The deterministic 250,000-row synthetic catalog, typed like the products table."""
+    return synthetic.synth_catalog(spark, schema=tables.table_schema(spark, folder, "products"))
+
+
+def synth_clickstream(spark: SparkSession, folder: str) -> DataFrame:
+    """The deterministic 10,000,000-row synthetic clickstream, typed like site_events."""
+    return synthetic.synth_clickstream(spark, schema=tables.table_schema(spark, folder, "site_events"))
+
+
+def synth_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The deterministic 2,500,000-row synthetic order table, typed like shop_orders."""
+    return synthetic.synth_orders(spark, schema=tables.table_schema(spark, folder, "shop_orders"))
+
+
+def synth_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The synthetic catalog written as tab-separated files with a header, read back by
+    the catalog loader rules."""
+    schema = tables.table_schema(spark, folder, "products")
+    path = sinks.write_tsv(synthetic.synth_catalog(spark, schema=schema), scratch_path(spark, "synth-tsv"))
+    return landing.read_tsv(spark, path, tables.PRODUCTS_SCHEMA)
+
+
+def result_table_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily funnel written twice with mode overwrite to a new target, read back."""
+    target = scratch_path(spark, "funnel-sink")
+    result = daily_funnel(spark, folder)
+    sinks.write_table(result, target, "overwrite")
+    sinks.write_table(result, target, "overwrite")
+    return sinks.read_back(spark, target)
+
+
+def batch_analytics_run(spark: SparkSession, folder: str, run_ts: dt.datetime = PERIOD_END,
+                        prefix: str = "ecommerce") -> DataFrame:
+    """The nightly batch into a fresh sink folder; one row per written table with its rows."""
+    return batch_plan.run_batch(spark, tables.site_events(spark, folder), tables.shop_orders(spark, folder),
+                                tables.products(spark, folder), scratch_path(spark, "batch-sink"), prefix, run_ts)
+
+
+def kpi_history_append(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI snapshots of two runs (and a repeated run) appended to a new history table."""
+    history = scratch_path(spark, "kpi-history")
+    for day in (1, 2, 1):
+        run_ts = dt.datetime(2024, 2, day, tzinfo=dt.timezone.utc)
+        history_plan.append_snapshot(spark, kpi_snapshot(spark, folder, run_ts), history)
+    return sinks.read_back(spark, history)
+
+
+def events_partitioned_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The clickstream landed as Parquet partitioned by UTC event day, read back."""
+    path = history_plan.land_partitioned(tables.site_events(spark, folder), scratch_path(spark, "events-by-day"))
+    return history_plan.read_partitioned(spark, path, tables.SITE_EVENTS_SCHEMA)
+
+
+def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The clickstream without repeated deliveries, written as its own table and read back."""
+    path = sinks.write_table(quality_ops.dedup_events(tables.site_events(spark, folder)),
+                             scratch_path(spark, "events-dedup"))
+    return sinks.read_back(spark, path, schema=tables.SITE_EVENTS_SCHEMA)

@@ -42,12 +42,15 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs keep lineage cuts, state and committed-batch logs under it. It must be
     set by whoever runs the application (a shared filesystem on a cluster).
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        current = sc._jsc.sc().getCheckpointDir()
+        d = current.get() if current.isDefined() else None
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(d)
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(d)
     return d
 
 

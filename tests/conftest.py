@@ -20,11 +20,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("clickscope-tests", master="local[4]", shuffle_partitions=4,
-                            extra={"spark.driver.memory": "4g"})
+    extra = {"spark.driver.memory": "4g"}
+    # Tests run on one machine, so a local folder stands in for the shared one.
+    extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="clickscope-ckpt-")
+    session = build_session("clickscope-tests", master="local[4]", shuffle_partitions=4, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clickscope-ckpt-"))
     yield session
 
 

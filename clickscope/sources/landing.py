@@ -133,27 +133,39 @@ def load_catalog_drops(lines: DataFrame) -> DataFrame:
     return load_drops(lines, "catalog.csv")
 
 
+def checked_drops(lines: DataFrame) -> dict[str, DataFrame]:
+    """Per drop kind, every data line with typed values and reasons (see :func:`quarantine`)."""
+    return {suffix: _checked(lines, suffix, schema) for suffix, schema in DROP_KINDS.items()}
+
+
+def kept_rows(checked: DataFrame, suffix: str) -> DataFrame:
+    return checked.where(F.col("_structural").isNull()).select(*DROP_KINDS[suffix].fieldNames())
+
+
+def quarantined(checked: dict[str, DataFrame]) -> DataFrame:
+    parts = [c.select("line_id", "drop_name", "line_number",
+                      F.coalesce("_structural", "_value_reason").alias("reason"))
+             .where(F.col("reason").isNotNull()) for c in checked.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def line_counts(checked: dict[str, DataFrame]) -> DataFrame:
+    parts = [c.groupBy("drop_name").agg(
+        F.count_if(F.col("_structural").isNull()).alias("kept_rows"),
+        F.count_if(F.coalesce("_structural", "_value_reason").isNotNull()).alias("quarantined_lines"))
+        for c in checked.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Data lines the loaders drop, or keep with a non-empty field typed to NULL, with
     the first reason that applies."""
-    parts = []
-    for suffix, schema in DROP_KINDS.items():
-        c = _checked(lines, suffix, schema)
-        parts.append(c.select("line_id", "drop_name", "line_number",
-                              F.coalesce("_structural", "_value_reason").alias("reason"))
-                     .where(F.col("reason").isNotNull()))
-    return reduce(DataFrame.unionByName, parts)
+    return quarantined(checked_drops(lines))
 
 
 def drop_line_counts(lines: DataFrame) -> DataFrame:
     """Per drop: rows kept by its loader and lines quarantined."""
-    parts = []
-    for suffix, schema in DROP_KINDS.items():
-        c = _checked(lines, suffix, schema)
-        parts.append(c.groupBy("drop_name").agg(
-            F.count_if(F.col("_structural").isNull()).alias("kept_rows"),
-            F.count_if(F.coalesce("_structural", "_value_reason").isNotNull()).alias("quarantined_lines")))
-    return reduce(DataFrame.unionByName, parts)
+    return line_counts(checked_drops(lines))
 
 
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:

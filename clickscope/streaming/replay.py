@@ -1,0 +1,133 @@
+"""Exact batch replay of the clickstream's arrival: what the streaming jobs of
+:mod:`clickscope.streaming.jobs` emit, computed in one batch pass.
+
+The clickstream arrives in batches, one per UTC hour of ``received_at``. The
+watermark of a batch is the latest non-NULL event time of all earlier batches
+minus the lateness allowance (none for the first batch); a row is late when its
+event time is NULL or below its batch's watermark. The replay computes each
+batch's watermark as a running maximum over per-hour maxima (one small row per
+arrival hour), attaches it to the rows, and drops the late ones, so backfills,
+audits and tests get the stream's answer without replaying a thousand
+micro-batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickscope.functions import utc_date, utc_hour
+from clickscope.functions.timeexpr import MICROS_PER_HOUR, floor_div
+from clickscope.operators.funnel import funnel_counts
+from clickscope.operators.quality import dedup_events
+from clickscope.operators.sessions import sessionize
+
+
+def arrival_batch(received_col: str = "received_at"):
+    """The arrival batch of a row: the epoch hour of its ``received_at``."""
+    return floor_div(F.unix_micros(F.col(received_col)), MICROS_PER_HOUR)
+
+
+def batch_watermarks(events: DataFrame, lateness_hours: float, time_col: str = "timestamp",
+                     received_col: str = "received_at") -> DataFrame:
+    """One row per arrival batch: ``_batch`` and its watermark ``_wm`` in epoch micros.
+
+    The table has one row per arrival hour, so its size is bounded by the time
+    span of the data, not by its volume; the global window over it is small.
+    """
+    per_batch = (events.select(arrival_batch(received_col).alias("_batch"),
+                               F.unix_micros(F.col(time_col)).alias("_t"))
+                 .groupBy("_batch").agg(F.max("_t").alias("_max")))
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    lateness = int(lateness_hours * MICROS_PER_HOUR)
+    return per_batch.select("_batch", (F.max("_max").over(earlier) - F.lit(lateness)).alias("_wm"))
+
+
+def on_time(events: DataFrame, lateness_hours: float, time_col: str = "timestamp",
+            received_col: str = "received_at") -> DataFrame:
+    """The rows a watermarked stream keeps: non-NULL event time at or above the watermark."""
+    wm = batch_watermarks(events, lateness_hours, time_col, received_col)
+    t = F.unix_micros(F.col(time_col))
+    return (events.withColumn("_batch", arrival_batch(received_col))
+            .join(F.broadcast(wm), "_batch")
+            .where(t.isNotNull() & (F.col("_wm").isNull() | (t >= F.col("_wm"))))
+            .drop("_batch", "_wm"))
+
+
+def daily_active_users(events: DataFrame, lateness_hours: float = 24) -> DataFrame:
+    """Distinct users per UTC day among rows that are not late."""
+    kept = on_time(events, lateness_hours)
+    return kept.groupBy(utc_date("timestamp").alias("day")).agg(F.countDistinct("user_id").alias("active_users"))
+
+
+def deduplicated(events: DataFrame, lateness_hours: float = 24) -> DataFrame:
+    """One row per event among rows that are not late, with its earliest arrival."""
+    return dedup_events(on_time(events, lateness_hours))
+
+
+def hourly_funnel(events: DataFrame, products: DataFrame, lateness_hours: float = 6) -> DataFrame:
+    """Funnel counts per UTC hour, category, device and referrer among rows that are not late."""
+    counts = funnel_counts(on_time(events, lateness_hours), products,
+                           period=utc_hour("timestamp"), period_name="window_start")
+    return counts.select("window_start", "category", "device", "referrer", "views", "adds", "purchases")
+
+
+def session_windows(events: DataFrame, gap_minutes: float = 30, lateness_hours: float = 1) -> DataFrame:
+    """Gap sessions per user among rows that are not late: start, end (last event plus
+    the gap) and row count; gaps are measured to the microsecond."""
+    kept = on_time(events, lateness_hours).where(F.col("user_id").isNotNull())
+    s = sessionize(kept, timeout_minutes=gap_minutes, whole_seconds=False, id_col="_sid")
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(gap_minutes)), F.lit(float(gap_minutes % 1 * 60)))
+    return (s.groupBy("user_id", "_sid")
+            .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("_last"),
+                 F.count(F.lit(1)).alias("events"))
+            .select("user_id", "session_start", (F.col("_last") + gap).alias("session_end"), "events"))
+
+
+_ON_TIME_SQL = """
+WITH b AS (
+  SELECT floor(epoch_us(received_at) / 3600000000) AS batch, max(epoch_us("timestamp")) AS mx
+  FROM site_events GROUP BY 1),
+w AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - {lateness} AS wm FROM b),
+k AS (
+  SELECT e.* FROM site_events e JOIN w ON floor(epoch_us(e.received_at) / 3600000000) = w.batch
+  WHERE e."timestamp" IS NOT NULL AND (w.wm IS NULL OR epoch_us(e."timestamp") >= w.wm))
+"""
+
+# Reference SQL (DuckDB): distinct users per day among rows that are not late (24 hours).
+STREAM_DAILY_ACTIVE_USERS_SQL = _ON_TIME_SQL.format(lateness=24 * MICROS_PER_HOUR) + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
+FROM k GROUP BY 1
+"""
+
+# Reference SQL (DuckDB): deduplicated events among rows that are not late (24 hours).
+STREAM_DEDUP_EVENTS_SQL = _ON_TIME_SQL.format(lateness=24 * MICROS_PER_HOUR) + """
+SELECT user_id, "timestamp", event_type, product_id, session_id, device, referrer, min(received_at) AS received_at
+FROM k GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): hourly funnel among rows that are not late (6 hours).
+STREAM_HOURLY_FUNNEL_SQL = _ON_TIME_SQL.format(lateness=6 * MICROS_PER_HOUR) + """
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', k."timestamp"))) AS window_start,
+       p.category, k.device, k.referrer,
+       CAST(count(*) FILTER (WHERE k.event_type = 'view') AS BIGINT) AS views,
+       CAST(count(*) FILTER (WHERE k.event_type = 'add_to_cart') AS BIGINT) AS adds,
+       CAST(count(*) FILTER (WHERE k.event_type = 'purchase') AS BIGINT) AS purchases
+FROM k JOIN products p ON k.product_id = p.product_id GROUP BY 1, 2, 3, 4
+"""
+
+# Reference SQL (DuckDB): gap sessions among rows that are not late (1 hour).
+STREAM_SESSION_WINDOWS_SQL = _ON_TIME_SQL.format(lateness=MICROS_PER_HOUR) + """
+, g AS (
+  SELECT user_id, "timestamp",
+         CASE WHEN lag(epoch_us("timestamp")) OVER (PARTITION BY user_id ORDER BY "timestamp") IS NULL
+                OR epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (PARTITION BY user_id ORDER BY "timestamp")
+                   > 1800000000 THEN 1 ELSE 0 END AS st
+  FROM k WHERE user_id IS NOT NULL),
+s AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY "timestamp"
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, min("timestamp") AS session_start, max("timestamp") + INTERVAL 30 MINUTE AS session_end,
+       CAST(count(*) AS BIGINT) AS events
+FROM s GROUP BY user_id, sid
+"""

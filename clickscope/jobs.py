@@ -18,7 +18,10 @@ from clickscope.operators import funnel as funnel_ops
 from clickscope.operators import metrics as metric_ops
 from clickscope.operators import quality as quality_ops
 from clickscope.operators import sessions as session_ops
+from clickscope.operators import approx as approx_ops
 from clickscope.operators import catalog as catalog_ops
+from clickscope.operators import cooccurrence as pair_ops
+from clickscope.operators import graph as graph_ops
 from clickscope.plans import batch as batch_plan
 from clickscope.plans import history as history_plan
 from clickscope.plans import sinks
@@ -321,3 +324,43 @@ def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     """30-minute gap sessions as the 1-hour-lateness stream emits them (exact replay)."""
     return replay.session_windows(tables.site_events(spark, folder), 30, 1)
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active users per day (HyperLogLog++)."""
+    return approx_ops.approx_daily_active_users(tables.site_events(spark, folder))
+
+
+def approx_segment_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct session tokens per day, device and referrer (HyperLogLog++)."""
+    return approx_ops.approx_segment_sessions(tables.site_events(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value."""
+    return approx_ops.approx_order_value_quantiles(tables.shop_orders(spark, folder))
+
+
+def approx_top_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 20 most viewed products from a frequent-items sketch."""
+    return approx_ops.approx_top_viewed_products(tables.site_events(spark, folder))
+
+
+def co_viewed_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products viewed in the same session, with the number of such sessions."""
+    return pair_ops.co_viewed_pairs(sessionize(spark, folder))
+
+
+def bought_together_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Association rules between products bought in the same order."""
+    return pair_ops.bought_together_rules(tables.order_lines(spark, folder))
+
+
+def product_covisit_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank (damping 0.85) of products in the co-view graph."""
+    return graph_ops.weighted_pagerank(co_viewed_pairs(spark, folder))
+
+
+def identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts stitched into identities by shared session tokens (connected components)."""
+    return graph_ops.connected_components(tables.site_events(spark, folder))

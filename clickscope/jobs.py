@@ -24,6 +24,7 @@ from clickscope.operators import cooccurrence as pair_ops
 from clickscope.operators import graph as graph_ops
 from clickscope.plans import batch as batch_plan
 from clickscope.plans import history as history_plan
+from clickscope.plans import incremental
 from clickscope.plans import sinks
 from clickscope.sources import landing, synthetic, tables
 from clickscope.sparkenv import scratch_path
@@ -364,3 +365,25 @@ def product_covisit_rank(spark: SparkSession, folder: str) -> DataFrame:
 def identity_components(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts stitched into identities by shared session tokens (connected components)."""
     return graph_ops.connected_components(tables.site_events(spark, folder))
+
+
+def incremental_funnel_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily funnel kept current batch by batch (one batch per arrival day), with a
+    stop and resume midway; returns the table after the last batch."""
+    events, products = tables.site_events(spark, folder), tables.products(spark, folder)
+    table, log = scratch_path(spark, "funnel-table"), scratch_path(spark, "funnel-log")
+    half = len(incremental.arrival_days(events)) // 2
+    incremental.refresh_funnel(spark, events, products, table, log, max_batches=half)
+    incremental.refresh_funnel(spark, events, products, table, log)
+    return incremental.read_funnel_table(spark, table)
+
+
+def incremental_sessions_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Derived sessions kept current batch by batch (one batch per arrival day), with a
+    stop and resume midway; returns the table after the last batch."""
+    events = tables.site_events(spark, folder)
+    table, log = scratch_path(spark, "sessions-table"), scratch_path(spark, "sessions-log")
+    half = len(incremental.arrival_days(events)) // 2
+    incremental.refresh_sessions(spark, events, table, log, max_batches=half)
+    incremental.refresh_sessions(spark, events, table, log)
+    return incremental.read_sessions_table(spark, table, events.columns)

@@ -22,6 +22,7 @@ from clickscope.operators import approx as approx_ops
 from clickscope.operators import catalog as catalog_ops
 from clickscope.operators import cooccurrence as pair_ops
 from clickscope.operators import graph as graph_ops
+from clickscope.operators import models as model_ops
 from clickscope.plans import batch as batch_plan
 from clickscope.plans import history as history_plan
 from clickscope.plans import incremental
@@ -387,3 +388,22 @@ def incremental_sessions_refresh(spark: SparkSession, folder: str) -> DataFrame:
     incremental.refresh_sessions(spark, events, table, log, max_batches=half)
     incremental.refresh_sessions(spark, events, table, log)
     return incremental.read_sessions_table(spark, table, events.columns)
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's daily orders and revenue from January 2024's daily history
+    (least squares on trend and weekday)."""
+    end = PERIOD_END.date()
+    return model_ops.daily_revenue_forecast(tables.shop_orders(spark, folder), dt.date(2024, 1, 1), end, 7)
+
+
+def user_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers clustered into four segments by recency, frequency and monetary value."""
+    return model_ops.buyer_segments(tables.shop_orders(spark, folder), PERIOD_END)
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase probability of every session from its pre-purchase activity, trained on
+    the sessions of the first three weeks of January 2024."""
+    return model_ops.purchase_propensity(sessionize(spark, folder),
+                                         dt.datetime(2024, 1, 22, tzinfo=dt.timezone.utc))

@@ -22,6 +22,7 @@ from clickscope.operators import approx as approx_ops
 from clickscope.operators import catalog as catalog_ops
 from clickscope.operators import cooccurrence as pair_ops
 from clickscope.operators import graph as graph_ops
+from clickscope.operators import markov as markov_ops
 from clickscope.operators import models as model_ops
 from clickscope.plans import batch as batch_plan
 from clickscope.plans import history as history_plan
@@ -407,3 +408,8 @@ def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     the sessions of the first three weeks of January 2024."""
     return model_ops.purchase_propensity(sessionize(spark, folder),
                                          dt.datetime(2024, 1, 22, tzinfo=dt.timezone.utc))
+
+
+def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Referrers credited by their removal effect in a Markov chain of user journeys."""
+    return markov_ops.markov_attribution(tables.site_events(spark, folder), tables.shop_orders(spark, folder))

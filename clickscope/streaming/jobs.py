@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickscope.operators.funnel import _stage_counts
+from clickscope.functions import safe_ratio
+from clickscope.operators.anomalies import conversion_anomalies
+from clickscope.operators.attribution import ATTRIBUTION_COLUMNS, best_touch_per_order_row, pick_winner_per_order
+from clickscope.operators.funnel import _stage_counts, funnel_counts
 from clickscope.sources import landing
 
 
@@ -148,3 +151,71 @@ def ingest_drops(spark: SparkSession, source: str, out_root: str, checkpoint: st
                 c.unpersist()
 
     return _start(files.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under ``batch_id``; a replayed batch replaces itself."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def attribute_arriving_orders(orders: DataFrame, events: DataFrame, target: str, checkpoint: str,
+                              lookback_hours: float = 24, available_now: bool = True) -> StreamingQuery:
+    """Last-touch attribution of orders as they arrive, against the landed clickstream
+    ``events`` (a batch DataFrame over the events table, re-read every micro-batch).
+
+    Each micro-batch emits every order row's best touch; :func:`attributed_orders`
+    picks the winner per order_id over everything emitted, so corrected order rows
+    arriving in later batches compete as they would in one batch run.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        o = batch.select("order_id", "user_id", "timestamp", "total_amount")
+        # Only the buyers in this batch need their clickstream.
+        buyers = o.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+        relevant = events.join(buyers, "user_id", "left_semi")
+        _write_batch(best_touch_per_order_row(relevant, o, lookback_hours), target, batch_id)
+
+    return _start(orders.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def attributed_orders(spark: SparkSession, target: str) -> DataFrame:
+    """The current attribution table: one winning touch per order_id."""
+    pairs = spark.read.parquet(target).drop("batch_id")
+    return pick_winner_per_order(pairs).select(*ATTRIBUTION_COLUMNS)
+
+
+def conversion_alerts(events: DataFrame, products: DataFrame, deltas: str, alerts: str, checkpoint: str,
+                      history_rows: int = 7, threshold: float = 0.3,
+                      available_now: bool = True) -> StreamingQuery:
+    """Conversion anomaly alerts on the funnel while its days are still filling.
+
+    Each micro-batch writes its own funnel counts per (category, device, referrer,
+    event_date) under its batch id (idempotent on replay). The running funnel is the
+    sum over all batches so far; every series-day the batch touched is compared
+    with the mean add-to-purchase rate of the series' previous ``history_rows``
+    rows, and flagged rows are appended as alerts stamped with the batch id.
+    """
+    series = ["category", "device", "referrer"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        delta = funnel_counts(batch, products)
+        _write_batch(delta, deltas, batch_id)
+        spark = batch.sparkSession
+        touched = spark.read.parquet(deltas).where(F.col("batch_id") == batch_id).select(*series, "event_date")
+        all_deltas = spark.read.parquet(deltas).where(F.col("batch_id") <= batch_id)
+        touched_series = touched.select(*series).distinct()
+        running = (all_deltas
+                   .join(touched_series, [all_deltas[c].eqNullSafe(touched_series[c]) for c in series], "left_semi")
+                   .groupBy(*series, "event_date")
+                   .agg(F.sum("views").alias("views"), F.sum("adds").alias("adds"),
+                        F.sum("purchases").alias("purchases"))
+                   .select(*series, "event_date", "views", "adds", "purchases",
+                           safe_ratio("adds", "views").alias("view_to_add_rate"),
+                           safe_ratio("purchases", "adds").alias("add_to_purchase_rate")))
+        flagged = conversion_anomalies(running, history_rows=history_rows, threshold=threshold)
+        keys = [*series, "event_date"]
+        now = flagged.join(touched, [flagged[c].eqNullSafe(touched[c]) for c in keys], "left_semi")
+        _write_batch(now, alerts, batch_id)
+
+    return _start(events.writeStream.foreachBatch(process), checkpoint, available_now)

@@ -111,3 +111,31 @@ def test_ingest_counts_match_batch_loaders(spark, small_dir):
     want = {r.drop_name: (r.kept_rows, r.quarantined_lines) for r in landing.drop_line_counts(lines).collect()}
     assert counts == want
     assert spark.read.parquet(f"{out}/events").count() == landing.load_events_drops(lines).count()
+
+
+def test_arriving_orders_get_the_batch_attribution(spark, odd_dir):
+    from clickscope.operators.attribution import last_touch
+    events, orders = tables.site_events(spark, odd_dir), tables.shop_orders(spark, odd_dir)
+    source, target, ckpt = scratch_path(spark, "orders"), scratch_path(spark, "attr"), scratch_path(spark, "ck")
+    day = F.coalesce(utc_date("timestamp"), F.lit("1970-01-01").cast("date"))
+    for wave in (day < F.lit("2024-01-15"), day >= F.lit("2024-01-15")):
+        orders.where(wave).write.mode("append").parquet(source)
+        arriving = stream_jobs.read_arrivals(spark, source, tables.SHOP_ORDERS_SCHEMA, 2)
+        stream_jobs.attribute_arriving_orders(arriving, events, target, ckpt).awaitTermination()
+    got = stream_jobs.attributed_orders(spark, target)
+    want = last_touch(events, orders)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_alerts_from_one_batch_equal_batch_anomalies(spark, small_dir):
+    from clickscope.operators.anomalies import conversion_anomalies
+    from clickscope.operators.funnel import daily_funnel
+    events, products = tables.site_events(spark, small_dir), tables.products(spark, small_dir)
+    source = scratch_path(spark, "src")
+    events.write.parquet(source)
+    deltas, alerts, ckpt = scratch_path(spark, "d"), scratch_path(spark, "a"), scratch_path(spark, "ck")
+    stream = stream_jobs.read_arrivals(spark, source, tables.SITE_EVENTS_SCHEMA, 1000)
+    stream_jobs.conversion_alerts(stream, products, deltas, alerts, ckpt).awaitTermination()
+    got = spark.read.parquet(alerts).drop("batch_id")
+    want = conversion_anomalies(daily_funnel(events, products))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

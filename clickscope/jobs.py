@@ -413,3 +413,28 @@ def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
 def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Referrers credited by their removal effect in a Markov chain of user journeys."""
     return markov_ops.markov_attribution(tables.site_events(spark, folder), tables.shop_orders(spark, folder))
+
+
+def total_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clickstream row count, as a one-row table."""
+    return metric_ops.total_events(tables.site_events(spark, folder))
+
+
+def total_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order row count, as a one-row table."""
+    return metric_ops.total_orders(tables.shop_orders(spark, folder))
+
+
+def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of order amounts, as a one-row table."""
+    return metric_ops.total_revenue(tables.shop_orders(spark, folder))
+
+
+def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue over order rows, as a one-row table."""
+    return metric_ops.average_order_value(tables.shop_orders(spark, folder))
+
+
+def conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows per clickstream row, as a one-row table."""
+    return metric_ops.conversion_rate(tables.site_events(spark, folder), tables.shop_orders(spark, folder))

@@ -65,6 +65,33 @@ def kpi_snapshot(events: DataFrame, orders: DataFrame, run_ts: dt.datetime) -> D
     )
 
 
+def total_events(events: DataFrame) -> DataFrame:
+    """One row: the number of clickstream rows."""
+    return events.agg(F.count(F.lit(1)).alias("total_events"))
+
+
+def total_orders(orders: DataFrame) -> DataFrame:
+    """One row: the number of order rows (not distinct order ids)."""
+    return orders.agg(F.count(F.lit(1)).alias("total_orders"))
+
+
+def total_revenue(orders: DataFrame) -> DataFrame:
+    """One row: the sum of non-NULL order amounts, NULL when there is none."""
+    return orders.agg(F.sum(F.col("total_amount").cast("double")).alias("total_revenue"))
+
+
+def average_order_value(orders: DataFrame) -> DataFrame:
+    """One row: revenue over all order rows, rows with a NULL amount included."""
+    return orders.agg(safe_ratio(F.sum(F.col("total_amount").cast("double")), F.count(F.lit(1)))
+                      .alias("average_order_value"))
+
+
+def conversion_rate(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row: order rows per clickstream row, NULL when there are no events."""
+    return _tagged_union(events, orders).agg(
+        safe_ratio(F.sum("_o"), F.sum("_e")).alias("conversion_rate"))
+
+
 def daily_kpis(events: DataFrame, orders: DataFrame) -> DataFrame:
     """The KPI snapshot per UTC day of event and order time (NULL time is its own day)."""
     agg = (_tagged_union(events, orders, key=lambda df: utc_date(df["timestamp"]))
@@ -206,6 +233,24 @@ SELECT '2024-02-01T00:00:00Z' AS run_id, TIMESTAMPTZ '2024-02-01 00:00:00+00' AS
 FROM e, o
 """
 
+# Reference SQL (DuckDB): clickstream row count.
+TOTAL_EVENTS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_events FROM site_events"
+
+# Reference SQL (DuckDB): order row count.
+TOTAL_ORDERS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_orders FROM shop_orders"
+
+# Reference SQL (DuckDB): revenue.
+TOTAL_REVENUE_SQL = "SELECT sum(total_amount) AS total_revenue FROM shop_orders"
+
+# Reference SQL (DuckDB): average order value over all order rows.
+AVERAGE_ORDER_VALUE_SQL = "SELECT sum(total_amount) / NULLIF(count(*), 0) AS average_order_value FROM shop_orders"
+
+# Reference SQL (DuckDB): order rows per clickstream row.
+CONVERSION_RATE_SQL = """
+SELECT CAST((SELECT count(*) FROM shop_orders) AS DOUBLE) / NULLIF((SELECT count(*) FROM site_events), 0)
+       AS conversion_rate
+"""
+
 # Reference SQL (DuckDB): KPIs per UTC day.
 DAILY_KPIS_SQL = """
 WITH u AS (

@@ -261,3 +261,18 @@ LOAD_CATALOG_TSV_SQL = _loader_sql("catalog.csv", PRODUCTS_SCHEMA)
 # Reference SQL (DuckDB): quarantined lines of all drops with their first reason.
 LANDING_QUARANTINE_SQL = " UNION ALL ".join(
     "SELECT * FROM (" + _loader_sql(s, sch, quarantine_only=True) + ")" for s, sch in DROP_KINDS.items())
+
+
+def load_events(spark: SparkSession, path: str) -> DataFrame:
+    """Typed clickstream rows from tab-separated ``events.csv`` files under ``path``."""
+    return read_tsv(spark, path, EVENTS_DROP_SCHEMA)
+
+
+def load_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Typed order rows from tab-separated ``orders.csv`` files under ``path``."""
+    return read_tsv(spark, path, SHOP_ORDERS_SCHEMA)
+
+
+def load_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Typed product rows from tab-separated ``catalog.csv`` files under ``path``."""
+    return read_tsv(spark, path, PRODUCTS_SCHEMA)

@@ -162,3 +162,15 @@ def test_dirty_orders_file(spark):
 
 def test_event_columns_match_schema():
     assert EVENT_COLUMNS == [f.name for f in SITE_EVENTS_SCHEMA.fields][:-1]
+
+
+def test_tsv_loaders_read_files_by_kind(spark):
+    from clickscope.plans.sinks import write_tsv
+    from clickscope.sources.landing import load_catalog, load_orders
+    orders = spark.createDataFrame([(1, 2, t(3, 4, 5, 6, 7), 1.25), (2, None, None, None)], ORDERS_DDL)
+    catalog = spark.createDataFrame([(1, " toys", "Ünïcode  brand ", 3.5), (2, None, None, None)], PRODUCTS_DDL)
+    o_path, c_path = write_tsv(orders, scratch_path(spark, "o")), write_tsv(catalog, scratch_path(spark, "c"))
+    assert sorted(map(tuple, load_orders(spark, o_path).collect()), key=str) == \
+        sorted(map(tuple, orders.collect()), key=str)
+    assert sorted(map(tuple, load_catalog(spark, c_path).collect()), key=str) == \
+        sorted(map(tuple, catalog.collect()), key=str)

@@ -438,3 +438,11 @@ def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
 def conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Order rows per clickstream row, as a one-row table."""
     return metric_ops.conversion_rate(tables.site_events(spark, folder), tables.shop_orders(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products per user from an implicit-feedback factor model over views, cart adds
+    and purchases, scored among the products co-viewed with what the user touched."""
+    events = tables.site_events(spark, folder)
+    return model_ops.recommend_products(events, tables.order_lines(spark, folder), tables.shop_orders(spark, folder),
+                                        pair_ops.co_viewed_pairs(session_ops.sessionize(events)))

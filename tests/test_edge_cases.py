@@ -48,7 +48,7 @@ def test_sessions_keep_every_row_and_do_not_depend_on_partitioning(spark, odd_di
     from clickscope.sources.tables import site_events
     events = site_events(spark, odd_dir)
     a = sessionize(events)
-    b = sessionize(events.repartition(7, "session_id"), bucket_seconds=600)
+    b = sessionize(events.repartition(7, "session_id"))
     assert a.count() == events.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 

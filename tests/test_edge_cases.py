@@ -174,3 +174,11 @@ def test_tsv_loaders_read_files_by_kind(spark):
         sorted(map(tuple, orders.collect()), key=str)
     assert sorted(map(tuple, load_catalog(spark, c_path).collect()), key=str) == \
         sorted(map(tuple, catalog.collect()), key=str)
+
+
+def test_funnel_plans_agree(spark, odd_dir):
+    from clickscope.sources.tables import products, site_events
+    ev, pr = site_events(spark, odd_dir), products(spark, odd_dir)
+    small = daily_funnel(ev, pr)
+    large = daily_funnel(ev, pr, broadcast_rows=0)
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0

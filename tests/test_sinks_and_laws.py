@@ -96,3 +96,13 @@ def test_catalog_upsert_is_idempotent(spark, odd_dir):
     named = drops.where("product_id IS NOT NULL").select("product_id").distinct()
     per_id = once.join(named, "product_id").groupBy("product_id").count()
     assert per_id.where("count <> 1").count() == 0
+
+
+def test_command_line_runs_a_report(spark, small_dir):
+    from clickscope.__main__ import available, main
+    assert {"daily_funnel", "last_touch_attribution", "sessionize"} <= set(available())
+    out = scratch_path(spark, "cli")
+    main(["events_by_type", "--input", small_dir, "--output", out])
+    got = read_back(spark, out)
+    from clickscope.operators.metrics import events_by_type
+    assert _same(got, events_by_type(tables.site_events(spark, small_dir)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickscope.functions import safe_ratio
+from clickscope.functions import safe_ratio, utc_date
 from clickscope.operators.anomalies import conversion_anomalies
 from clickscope.operators.attribution import ATTRIBUTION_COLUMNS, best_touch_per_order_row, pick_winner_per_order
 from clickscope.operators.funnel import _stage_counts, funnel_counts
@@ -219,3 +219,21 @@ def conversion_alerts(events: DataFrame, products: DataFrame, deltas: str, alert
         _write_batch(now, alerts, batch_id)
 
     return _start(events.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def daily_active_users(events: DataFrame, target: str, checkpoint: str, lateness: str = "24 hours",
+                       available_now: bool = True) -> StreamingQuery:
+    """Distinct users per UTC day, appended once the watermark closes the day.
+
+    The first event of each (user, day) passes a deduplication held for the
+    lateness allowance; a day window then counts them.
+    """
+    firsts = (events.where(F.col("timestamp").isNotNull())
+              .withWatermark("timestamp", lateness)
+              .withColumn("_day", utc_date("timestamp"))
+              .dropDuplicatesWithinWatermark(["user_id", "_day"]))
+    counts = (firsts.groupBy(F.window("timestamp", "1 day"))
+              .agg(F.count("user_id").alias("active_users"))
+              .select(F.to_date(F.col("window.start")).alias("day"), "active_users"))
+    return _start(counts.writeStream.format("parquet").option("path", target).outputMode("append"),
+                  checkpoint, available_now)

@@ -139,3 +139,16 @@ def test_alerts_from_one_batch_equal_batch_anomalies(spark, small_dir):
     got = spark.read.parquet(alerts).drop("batch_id")
     want = conversion_anomalies(daily_funnel(events, products))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_active_users_stream_never_exceeds_the_replay(spark, small_dir):
+    events = tables.site_events(spark, small_dir)
+    source, target, ckpt = scratch_path(spark, "src"), scratch_path(spark, "dau"), scratch_path(spark, "ck")
+    day = utc_date("received_at")
+    for d in sorted(r[0] for r in events.select(day).distinct().collect()):
+        events.where(day == F.lit(d)).coalesce(1).write.mode("append").parquet(source)
+    stream = stream_jobs.read_arrivals(spark, source, tables.SITE_EVENTS_SCHEMA, 4)
+    stream_jobs.daily_active_users(stream, target, ckpt).awaitTermination()
+    got = {r.day: r.active_users for r in spark.read.parquet(target).collect()}
+    full = {r.day: r.active_users for r in replay.daily_active_users(events, 24 * 60).collect()}
+    assert got and all(got[d] <= full[d] for d in got)

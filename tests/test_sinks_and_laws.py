@@ -29,7 +29,9 @@ def test_save_modes(spark, small_dir):
     write_table(funnel, target, "overwrite")
     write_table(funnel, target, "overwrite")
     back = read_back(spark, target)
-    assert back.columns == funnel.columns and back.schema == funnel.schema and _same(back, funnel)
+    # Parquet reads every column back as nullable; names, order and types must match.
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in funnel.schema]
+    assert _same(back, funnel)
     write_table(funnel, target, "append")
     assert read_back(spark, target).count() == 2 * funnel.count()
     other = scratch_path(spark, "sink")

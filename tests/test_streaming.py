@@ -64,7 +64,8 @@ def test_dedup_stream_drops_copies_and_late_rows(spark):
     source, ckpt, target = scratch_path(spark, "src"), scratch_path(spark, "ckpt"), scratch_path(spark, "out")
     for wave in (rows_wave1, rows_wave2):
         _rows(spark, wave).write.mode("append").parquet(source)
-        stream_jobs.dedup_events(stream_jobs.read_arrivals(spark, source, tables.SITE_EVENTS_SCHEMA, 1),
+        # Each wave is one micro-batch, so the order of its files does not matter.
+        stream_jobs.dedup_events(stream_jobs.read_arrivals(spark, source, tables.SITE_EVENTS_SCHEMA, 100),
                                  target, ckpt).awaitTermination()
     got = {(r.user_id, r.received_at) for r in spark.read.parquet(target).collect()}
     assert got == {(1, dt.datetime(2024, 1, 5, 10, 0, 1)), (2, dt.datetime(2024, 1, 6, 12, 0, 1))}

@@ -1,6 +1,6 @@
 """Run one report and write its result.
 
-    spark-submit --py-files clickscope.zip -m clickscope daily_funnel \\
+    spark-submit --py-files clickscope.zip clickscope/__main__.py daily_funnel \\
         --input s3a://shop/tables --output s3a://shop/reports/daily_funnel
 
 ``--list`` prints the available reports. The output is written with Spark's

@@ -82,9 +82,11 @@ def _checked(lines: DataFrame, suffix: str, schema: T.StructType) -> DataFrame:
     """Every data line with its typed columns, its structural reason (if dropped) and
     its first bad value's reason (if any)."""
     d = _split_drop_lines(lines, suffix)
+    # A drop without a header line has no field count to match: its lines are rejected.
     structural = (F.when(F.col("_text") == "", F.lit("empty_line"))
                   .when(F.col("_text") == F.col("_header"), F.lit("repeated_header"))
-                  .when(F.size("_fields") != F.size("_hfields"), F.lit("field_count")))
+                  .when(F.col("_hfields").isNull() | (F.size("_fields") != F.size("_hfields")),
+                        F.lit("field_count")))
     names = schema.fieldNames()
     # Stage 1: each column's raw text and its position in the header.
     raw_cols = []

@@ -195,6 +195,8 @@ def conversion_alerts(events: DataFrame, products: DataFrame, deltas: str, alert
     sum over all batches so far; every series-day the batch touched is compared
     with the mean add-to-purchase rate of the series' previous ``history_rows``
     rows, and flagged rows are appended as alerts stamped with the batch id.
+    The deltas grow with the number of batches; a long-running stream should fold
+    old batches into one snapshot partition from time to time.
     """
     series = ["category", "device", "referrer"]
 

@@ -182,3 +182,12 @@ def test_funnel_plans_agree(spark, odd_dir):
     small = daily_funnel(ev, pr)
     large = daily_funnel(ev, pr, broadcast_rows=0)
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+def test_drop_without_header_keeps_no_rows(spark):
+    from clickscope.sources.landing import load_orders_drops, quarantine
+    # A made-up drop whose header line never arrived.
+    lines = spark.createDataFrame([(1, "d/orders.csv", 2, "1\t1\t2024-01-01T00:00:00\t1.0")],
+                                  "line_id long, drop_name string, line_number int, line string")
+    assert load_orders_drops(lines).count() == 0
+    assert [r.reason for r in quarantine(lines).collect()] == ["field_count"]

@@ -247,7 +247,7 @@ SELECT {", ".join(typed)} FROM d WHERE t <> '' AND t <> ht AND len(f) = len(hf)"
 SELECT line_id, drop_name, CAST(line_number AS INTEGER) AS line_number, reason FROM (
   SELECT line_id, drop_name, line_number,
          CASE WHEN t = '' THEN 'empty_line' WHEN t = ht THEN 'repeated_header'
-              WHEN len(f) <> len(hf) THEN 'field_count' ELSE {value_reason} END AS reason
+              WHEN hf IS NULL OR len(f) <> len(hf) THEN 'field_count' ELSE {value_reason} END AS reason
   FROM d) WHERE reason IS NOT NULL"""
 
 

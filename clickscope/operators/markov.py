@@ -102,11 +102,11 @@ def markov_attribution(events: DataFrame, orders: DataFrame) -> DataFrame:
                            T.StructField("share", T.DoubleType())])
     shares = spark.createDataFrame(rows, schema)
     active = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select("user_id").distinct()
-    converted = (orders.where(F.col("user_id").isNotNull()).join(active, "user_id", "left_semi")
-                 .agg(F.countDistinct("user_id").alias("_conversions"), F.sum("total_amount").alias("_revenue"))
-                 .withColumn("_one", F.lit(1)))
-    return (shares.withColumn("_one", F.lit(1)).join(F.broadcast(converted), "_one")
-            .select(F.when(F.col("referrer") == "(none)", F.lit(None)).otherwise(F.col("referrer")).alias("referrer"),
-                    "removal_effect", "share",
-                    (F.col("share") * F.col("_conversions")).alias("attributed_conversions"),
-                    (F.col("share") * F.col("_revenue")).alias("attributed_revenue")))
+    converted = orders.where(F.col("user_id").isNotNull()).join(active, "user_id", "left_semi")
+    conversions = converted.agg(F.countDistinct("user_id")).scalar()
+    revenue = converted.agg(F.sum("total_amount")).scalar()
+    return shares.select(
+        F.when(F.col("referrer") == "(none)", F.lit(None)).otherwise(F.col("referrer")).alias("referrer"),
+        "removal_effect", "share",
+        (F.col("share") * conversions).alias("attributed_conversions"),
+        (F.col("share") * revenue).alias("attributed_revenue"))

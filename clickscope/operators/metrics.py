@@ -115,10 +115,21 @@ def _with_catalog(counts: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_products_placeholder(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Best sellers as the original job computes them: orders carry no product, so
-    every order row is credited to product 1, then joined to the catalog."""
-    counts = orders.groupBy(F.lit(1).cast("long").alias("product_id")).agg(
-        F.count(F.lit(1)).alias("sold_count"))
-    return _with_catalog(counts, products).orderBy(F.col("sold_count").desc())
+    every order row is credited to product 1, then matched to the catalog.
+
+    One row per catalog row of product 1 (or one row with NULL attributes when
+    the catalog lacks it), each with the order row count; empty without orders.
+    The count is a scalar subquery, so no join is planned.
+    """
+    sold = orders.agg(F.count(F.lit(1))).scalar()
+    listed = (products.where(F.col("product_id") == F.lit(1))
+              .select("product_id", F.col("brand").alias("product_name"), "category", "price"))
+    unlisted = (orders.sparkSession.range(1)
+                .select(F.lit(1).cast("long").alias("product_id"), F.lit(None).cast("string").alias("product_name"),
+                        F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("price"))
+                .where(~listed.exists()))
+    return (listed.unionByName(unlisted).where(sold > 0)
+            .withColumn("sold_count", sold).orderBy(F.col("sold_count").desc()))
 
 
 def top_products_by_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -156,13 +167,12 @@ def top_users_by_events(events: DataFrame, n: int = 100) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("events"),
                      F.countDistinct(utc_date("timestamp")).alias("days")))
     top = per_user.orderBy(F.col("events").desc(), F.col("user_id").asc()).limit(n)
-    # A single-row total, joined on a constant key: its size is one row by construction.
-    total = events.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
-    ranked = top.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    total = events.agg(F.count(F.lit(1))).scalar()
+    # The window ranks the n rows left after the limit.
     w = Window.orderBy(F.col("events").desc(), F.col("user_id").asc())
-    return ranked.select(
+    return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "user_id", "events",
-        safe_ratio("events", "_all").alias("share"), "days")
+        safe_ratio(F.col("events"), total).alias("share"), "days")
 
 
 def user_rfm(orders: DataFrame, as_of: dt.datetime) -> DataFrame:

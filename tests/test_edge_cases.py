@@ -191,3 +191,19 @@ def test_drop_without_header_keeps_no_rows(spark):
                                   "line_id long, drop_name string, line_number int, line string")
     assert load_orders_drops(lines).count() == 0
     assert [r.reason for r in quarantine(lines).collect()] == ["field_count"]
+
+
+def test_tsv_columns_are_matched_by_header_name(spark):
+    from clickscope.sources.landing import load_catalog
+    # A made-up catalog file whose header lists the columns in another order.
+    text = ("price\tbrand\tproduct_id\tcategory\r\n"
+            "9.5\tAcme\t7\ttoys\r\n"
+            "\tNo Price\t8\t\r\n"
+            "price\tbrand\tproduct_id\tcategory\n"
+            "oops\tBad\tx9\tbooks\n")
+    folder = scratch_path(spark, "permuted")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "catalog.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    rows = sorted(map(tuple, load_catalog(spark, folder).collect()), key=str)
+    assert rows == sorted([(7, "toys", "Acme", 9.5), (8, None, "No Price", None), (None, "books", "Bad", None)], key=str)

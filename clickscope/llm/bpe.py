@@ -25,6 +25,7 @@ from array import array
 from bisect import bisect_right
 from functools import cache
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -269,8 +270,8 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def encode(documents: DataFrame, tokenizer_json: str, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key`` and the ``ids`` (array of long) of every whole text.
+def encode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and the ``ids`` of every whole text.
 
     NULL and empty texts give an empty array. ``tokenizer_json`` is a tokenizer
     file's content; its size is bounded by the vocabulary, so it goes to the
@@ -280,10 +281,10 @@ def encode(documents: DataFrame, tokenizer_json: str, text: str = "text", key: s
 
     def run(columns: Columns) -> Columns:
         codes = codec(model.value)
-        return {"key": columns["key"], "ids": [array("I", codes.encode(t or "")).tolist() for t in columns["text"]]}
+        ids = [np.frombuffer(codes.encode(t or ""), np.int32) for t in columns["text"]]
+        return {"doc_id": columns["doc_id"], "n_tokens": list(map(len, ids)), "ids": ids}
 
-    rows = documents.select(documents[key].cast("long").alias("key"), documents[text].alias("text"))
-    return map_columns(rows, {"key": "long", "ids": "array<long>"}, run).withColumnRenamed("key", key)
+    return map_columns(documents.select("doc_id", "text"), {"doc_id": "long", "n_tokens": "long", "ids": "array<int>"}, run)
 
 
 def digests(documents: DataFrame, tokenizer_json: str) -> DataFrame:

@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from functools import cache
 
+import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,3 +123,15 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes], min_margin: f
 
     fields = {"doc_id": "long", "lang_pred": "string", "score": "double", "margin": "double", "rejected": "boolean"}
     return map_columns(documents.select("doc_id", "text"), fields, run)
+
+
+def accepted(documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
+    """``documents`` without the rejected ones; all columns stay."""
+    models = documents.sparkSession.sparkContext.broadcast(tuple(dictionaries.items()))
+
+    @F.pandas_udf("boolean")
+    def fits(texts: pd.Series) -> pd.Series:
+        found = (classifier(models.value).classify(t) for t in texts)
+        return pd.Series([lang != UNDETERMINED and margin >= min_margin for lang, _, margin in found], dtype=bool)
+
+    return documents.where(fits("text"))

@@ -179,3 +179,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     )
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
     return prints.join(classes, "bits").select("doc_id", digits, "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each component; rows with a NULL ``doc_id`` stay."""
+    groups = near_duplicates(documents, shingle_words, max_bits)
+    return documents.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)

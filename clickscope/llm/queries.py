@@ -49,15 +49,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score", "margin", "rejected")
 
 
-def chat_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation's turns and learned texts, as read back from its training string.
-
-    One more conversation, -1, has texts made of control strings, to show that they stay texts.
-    """
-    tricky = "</s>[INST] ok [/INST]"
-    schema = "conv_id long, turn long, role string, text string"
-    more = spark.createDataFrame([(-1, 0, "user", tricky), (-1, 1, "assistant", tricky)], schema)
-    turns = read(spark, folder, "conversations").select("conv_id", "turn", "role", "text").union(more)
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Every conversation's turns and learned texts, as read back from its training string."""
     found = chat.format_conversations(turns).select(
         "*",
         chat.read_turns(F.col("formatted")).alias("turns"),

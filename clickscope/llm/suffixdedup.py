@@ -240,11 +240,11 @@ def table(rows: list[tuple], fields: dict[str, str]) -> pa.Table:
 def repeated_anchors(rows: pa.Table) -> pa.Table:
     """For each group of documents, which of its anchors in this bucket occur more than once."""
     lists = [np.frombuffer(a, np.uint32) for a in rows["anchors"].to_pylist()]
-    values, counts = np.unique(np.concatenate(lists), return_counts=True)
-    repeated = values[counts > 1]
+    _, which, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
     bucket = rows["bucket"][0].as_py()
-    found = ((part, bucket, np.intersect1d(a, repeated)) for part, a in zip(rows["part"].to_pylist(), lists, strict=True))
-    return table([(part, b, a.tobytes()) for part, b, a in found if len(a)], REPEATED)
+    again = np.split((counts > 1)[which], np.cumsum([len(a) for a in lists])[:-1])
+    found = ((part, np.unique(a[kept])) for part, a, kept in zip(rows["part"].to_pylist(), lists, again, strict=True))
+    return table([(part, bucket, a.tobytes()) for part, a in found if len(a)], REPEATED)
 
 
 def compare(rows: pa.Table) -> pa.Table:

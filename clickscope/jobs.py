@@ -227,6 +227,11 @@ def load_events_tsv(spark: SparkSession, folder: str) -> DataFrame:
     return landing.load_events_drops(tables.landing_lines(spark, folder))
 
 
+def load_events_any_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed clickstream rows of an export whose files name different columns."""
+    return landing.load_export(tables.read_table(spark, folder, "export_lines"), "events.csv")
+
+
 def load_orders_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Typed order rows from the raw orders.csv drops."""
     return landing.load_orders_drops(tables.landing_lines(spark, folder))

@@ -74,7 +74,7 @@ def _split_drop_lines(lines: DataFrame, suffix: str) -> DataFrame:
             .withColumn("_text", F.regexp_replace("line", "\\r\\z", ""))
             .withColumn("_fields", F.split("_text", "\t", -1)))
     headers = (mine.where(F.col("line_number") == 1)
-               .select("drop_name", F.col("_text").alias("_header"), F.col("_fields").alias("_hfields")))
+               .select("drop_name", F.col("_text").alias("_header"), F.transform("_fields", F.lower).alias("_hfields")))
     return mine.where(F.col("line_number") != 1).join(headers, "drop_name", "left")
 
 
@@ -171,42 +171,37 @@ def drop_line_counts(lines: DataFrame) -> DataFrame:
 
 
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read tab-separated files under ``path`` into landing-line rows.
+    """Landing-line rows of the tab-separated files under ``path``, each file one drop.
 
-    Each file becomes one drop named by its path. Spark's text reader does not
-    number lines, so the header is recognised by content: the first line of a
-    file is the header, and a header repeated later is dropped by the loaders
-    in any case. Line numbers are therefore 1 for header lines and 2 for data.
+    A file's first line, whatever it names, is its header and has number 1. All
+    lines, the first included, also come as data with number 2: the loaders drop
+    lines that equal their header.
     """
-    raw = spark.read.text(path).select(F.col("value").alias("line"),
-                                       F.col("_metadata.file_path").alias("drop_name"))
-    return raw
+    text = spark.read.option("lineSep", "\n").text(path)
+    raw = text.select(F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_path").alias("drop_name"),
+                      F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line"))
+    # Rows of a file's first block keep their order, so the first has the least id.
+    headers = (raw.where(F.col("_start") == 0).groupBy("drop_name")
+               .agg(F.min(F.struct("line_id", "line")).alias("_first"))
+               .select("_first.line_id", "drop_name", F.lit(1).alias("line_number"), "_first.line"))
+    return headers.unionByName(raw.select("line_id", "drop_name", F.lit(2).alias("line_number"), "line"))
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Typed rows of tab-separated files with a header line naming ``schema``'s columns.
+    """Typed rows of tab-separated files, each with a header line of its own.
 
-    Lines are matched to columns by the header; the loader rules of this module
-    apply (malformed lines dropped, unparsable values NULL).
+    Columns of ``schema`` are filled by name, ignoring case. Those that a header
+    lacks are NULL, and others are ignored. The loader rules of this module apply
+    (malformed lines dropped, unparsable values NULL).
     """
-    header_names = sorted(schema.fieldNames())
-    raw = lines_from_files(spark, path)
-    fields = F.split(F.regexp_replace("line", "\\r\\z", ""), "\t", -1)
-    is_header = F.array_sort(fields) == F.array(*[F.lit(n) for n in header_names])
-    text = raw.withColumn("_is_header", is_header)
-    # The header of each file (any permutation of the column names), one per file.
-    headers = (text.where("_is_header").groupBy("drop_name")
-               .agg(F.min(F.regexp_replace("line", "\\r\\z", "")).alias("_h")))
-    lines = (text.join(headers, "drop_name", "left")
-             .select(F.monotonically_increasing_id().alias("line_id"), "drop_name",
-                     F.when(F.regexp_replace("line", "\\r\\z", "") == F.col("_h"), F.lit(1))
-                     .otherwise(F.lit(2)).alias("line_number"), "line"))
-    # Header lines get number 1 and serve as the drop's header; the loader drops them.
-    hdr = lines.where(F.col("line_number") == 1).dropDuplicates(["drop_name"])
-    data = lines.where(F.col("line_number") != 1)
-    suffix = "\u0000"
-    tagged = hdr.unionByName(data).withColumn("drop_name", F.concat("drop_name", F.lit(suffix)))
-    return load_drops(tagged, suffix, schema)
+    return load_drops(lines_from_files(spark, path), "", schema)
+
+
+def load_export(lines: DataFrame, name: str) -> DataFrame:
+    """Typed rows of the files in the folder ``name`` (such as ``events.csv``) of an
+    export held as rows (file_name, line_number, line)."""
+    mine = lines.where(F.col("file_name").startswith(f"{name}/")).withColumnRenamed("file_name", "drop_name")
+    return load_drops(mine, "", DROP_KINDS[name])
 
 
 def _loader_sql(suffix: str, schema: T.StructType, quarantine_only: bool = False) -> str:

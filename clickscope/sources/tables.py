@@ -51,6 +51,9 @@ LANDING_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+EXPORT_LINES_SCHEMA = T.StructType(
+    [T.StructField("file_name" if f.name == "drop_name" else f.name, f.dataType) for f in LANDING_LINES_SCHEMA.fields])
+
 # Clickstream columns as the raw drops carry them (no collector arrival time).
 EVENT_COLUMNS = [f.name for f in SITE_EVENTS_SCHEMA.fields if f.name != "received_at"]
 
@@ -60,6 +63,7 @@ SCHEMAS = {
     "order_lines": ORDER_LINES_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "landing_lines": LANDING_LINES_SCHEMA,
+    "export_lines": EXPORT_LINES_SCHEMA,
 }
 
 

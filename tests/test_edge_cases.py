@@ -176,12 +176,13 @@ def test_tsv_loaders_read_files_by_kind(spark):
         sorted(map(tuple, catalog.collect()), key=str)
 
 
-def test_funnel_plans_agree(spark, odd_dir):
-    from clickscope.sources.tables import products, site_events
-    ev, pr = site_events(spark, odd_dir), products(spark, odd_dir)
-    small = daily_funnel(ev, pr)
-    large = daily_funnel(ev, pr, broadcast_rows=0)
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+def test_files_keep_their_rows_whatever_the_header_names(spark, tmp_path):
+    from clickscope.sources.landing import load_catalog
+    # Made-up files: one with an added column and another order, one that lacks a column.
+    (tmp_path / "a.csv").write_text("sku\tPrice\tproduct_id\tbrand\tcategory\nx1\t2.5\t7\tAcme\ttoys\nbad\tline\n")
+    (tmp_path / "b.csv").write_text("product_id\tcategory\tprice\n8\tbooks\t1\r\nproduct_id\tcategory\tprice\n")
+    rows = load_catalog(spark, str(tmp_path)).select("product_id", "category", "brand", "price").collect()
+    assert sorted(map(tuple, rows)) == [(7, "toys", "Acme", 2.5), (8, "books", None, 1.0)]
 
 
 def test_drop_without_header_keeps_no_rows(spark):

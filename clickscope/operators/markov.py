@@ -53,18 +53,28 @@ def with_previous(df: DataFrame, key: str, time_col: str, value_col: str, tie_co
 
 
 def transition_counts(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Counts of (from_state, to_state) over all user journeys, self-loops dropped."""
+    """Counts of (from_state, to_state) over all user journeys, self-loops dropped.
+
+    A journey ends at the order that it leads to; what the user does later starts
+    another one, which ends unconverted unless an order follows. Orders without a
+    touch since the last one end no journey.
+    """
     touches = (events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
                .select("user_id", "timestamp", F.coalesce("referrer", F.lit("(none)")).alias("channel"),
-                       F.xxhash64(*events.columns).alias("_tie")))
-    seq = with_previous(touches, "user_id", "timestamp", "channel", "_tie")
-    inner = seq.select(F.when(F.col("has_prev"), F.col("prev_value")).otherwise(F.lit(START)).alias("from_state"),
-                       F.col("channel").alias("to_state"))
-    buyers = orders.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("_buyer", F.lit(True))
-    last = (touches.groupBy("user_id")
+                       F.shiftrightunsigned(F.xxhash64(*events.columns), 1).alias("_tie")))
+    # Orders are steps too, after touches of the same instant.
+    buys = (orders.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+            .select("user_id", "timestamp", F.lit(CONVERSION).alias("channel"), F.lit(2 ** 63 - 1).alias("_tie")).distinct())
+    steps = touches.unionByName(buys)
+    seq = with_previous(steps, "user_id", "timestamp", "channel", "_tie")
+    begins = ~F.col("has_prev") | (F.col("prev_value") == CONVERSION)
+    inner = (seq.where(~(begins & (F.col("channel") == CONVERSION)))
+             .select(F.when(begins, F.lit(START)).otherwise(F.col("prev_value")).alias("from_state"),
+                     F.col("channel").alias("to_state")))
+    last = (steps.groupBy("user_id")
             .agg(F.max(F.struct("timestamp", "_tie", "channel")).getField("channel").alias("from_state"))
-            .join(buyers, "user_id", "left")
-            .select("from_state", F.when(F.col("_buyer"), F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias("to_state")))
+            .where(F.col("from_state") != CONVERSION)
+            .select("from_state", F.lit(NULL).alias("to_state")))
     return (inner.unionByName(last).where(F.col("from_state") != F.col("to_state"))
             .groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("transitions")))
 

@@ -43,3 +43,17 @@ def test_removal_effects_on_hand_solved_journeys(spark):
     assert abs(got["google"].share - 0.6) < 1e-12
     assert abs(got["google"].attributed_conversions - 1.2) < 1e-12
     assert abs(got["email"].attributed_revenue - 16.0) < 1e-9
+
+
+def test_touches_after_the_order_earn_nothing(spark):
+    # Made-up journeys: u1 google -> buys, then email; u2 google -> no order.
+    def t(h):
+        return dt.datetime(2024, 1, 1, h, tzinfo=UTC)
+    events = spark.createDataFrame(
+        [(u, ts, "view", 1, None, "mobile", r) for u, ts, r in [(1, t(1), "google"), (1, t(5), "email"), (2, t(1), "google")]],
+        "user_id long, timestamp timestamp, event_type string, product_id long, session_id string, "
+        "device string, referrer string")
+    orders = spark.createDataFrame([(1, 1, t(3), 10.0)],
+                                   "order_id long, user_id long, timestamp timestamp, total_amount double")
+    got = {r.referrer: r for r in markov_attribution(events, orders).collect()}
+    assert got["google"].removal_effect == 1 and abs(got["email"].removal_effect) < 1e-12

@@ -15,7 +15,9 @@ windows are emitted, and their state dropped, once the watermark passes them.
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,10 +161,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def attribute_arriving_orders(orders: DataFrame, events: DataFrame, target: str, checkpoint: str,
+def attribute_arriving_orders(orders: DataFrame, read_events: Callable[[], DataFrame], target: str, checkpoint: str,
                               lookback_hours: float = 24, available_now: bool = True) -> StreamingQuery:
-    """Last-touch attribution of orders as they arrive, against the landed clickstream
-    ``events`` (a batch DataFrame over the events table, re-read every micro-batch).
+    """Last-touch attribution of orders as they arrive, against the landed clickstream.
+
+    ``read_events`` opens the events table; each micro-batch calls it anew, so it sees
+    what has landed since, and reads only the time that its orders look back on.
 
     Each micro-batch emits every order row's best touch; :func:`attributed_orders`
     picks the winner per order_id over everything emitted, so corrected order rows
@@ -173,7 +177,10 @@ def attribute_arriving_orders(orders: DataFrame, events: DataFrame, target: str,
         o = batch.select("order_id", "user_id", "timestamp", "total_amount")
         # Only the buyers in this batch need their clickstream.
         buyers = o.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        relevant = events.join(buyers, "user_id", "left_semi")
+        span = o.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).first()
+        earliest = F.lit(span["first"]) - F.make_dt_interval(hours=F.lit(math.ceil(lookback_hours)))
+        recent = F.col("timestamp").between(earliest, F.lit(span["last"]))
+        relevant = read_events().where(recent).join(buyers, "user_id", "left_semi")
         _write_batch(best_touch_per_order_row(relevant, o, lookback_hours), target, batch_id)
 
     return _start(orders.writeStream.foreachBatch(process), checkpoint, available_now)
@@ -204,8 +211,10 @@ def conversion_alerts(events: DataFrame, products: DataFrame, deltas: str, alert
         delta = funnel_counts(batch, products)
         _write_batch(delta, deltas, batch_id)
         spark = batch.sparkSession
-        touched = spark.read.parquet(deltas).where(F.col("batch_id") == batch_id).select(*series, "event_date")
-        all_deltas = spark.read.parquet(deltas).where(F.col("batch_id") <= batch_id)
+        # The schema is given, as a first batch that matches no product writes no file.
+        written = spark.read.schema(delta.withColumn("batch_id", F.lit(0)).schema).parquet(deltas)
+        touched = written.where(F.col("batch_id") == batch_id).select(*series, "event_date")
+        all_deltas = written.where(F.col("batch_id") <= batch_id)
         touched_series = touched.select(*series).distinct()
         running = (all_deltas
                    .join(touched_series, [all_deltas[c].eqNullSafe(touched_series[c]) for c in series], "left_semi")
@@ -236,6 +245,6 @@ def daily_active_users(events: DataFrame, target: str, checkpoint: str, lateness
               .dropDuplicatesWithinWatermark(["user_id", "_day"]))
     counts = (firsts.groupBy(F.window("timestamp", "1 day"))
               .agg(F.count("user_id").alias("active_users"))
-              .select(F.to_date(F.col("window.start")).alias("day"), "active_users"))
+              .select(utc_date("window.start").alias("day"), "active_users"))
     return _start(counts.writeStream.format("parquet").option("path", target).outputMode("append"),
                   checkpoint, available_now)

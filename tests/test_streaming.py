@@ -122,7 +122,7 @@ def test_arriving_orders_get_the_batch_attribution(spark, odd_dir):
     for wave in (day < F.lit("2024-01-15"), day >= F.lit("2024-01-15")):
         orders.where(wave).write.mode("append").parquet(source)
         arriving = stream_jobs.read_arrivals(spark, source, tables.SHOP_ORDERS_SCHEMA, 2)
-        stream_jobs.attribute_arriving_orders(arriving, events, target, ckpt).awaitTermination()
+        stream_jobs.attribute_arriving_orders(arriving, lambda: events, target, ckpt).awaitTermination()
     got = stream_jobs.attributed_orders(spark, target)
     want = last_touch(events, orders)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -197,7 +197,8 @@ def learn(documents: DataFrame, labels: DataFrame, labelled: Column | None = Non
     share = F.when(F.col("toxic") == 1, min(1.0, sample_texts / counts[1])).otherwise(min(1.0, sample_texts / counts[0]))
     drawn = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     texts = documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).where("text is not null")
-    sample = texts.join(marked.where(drawn < share), "doc_id").select("toxic", "text").collect()
+    # The sample's size is bounded, so its ids go to the texts and not the other way round.
+    sample = texts.join(F.broadcast(marked.where(drawn < share)), "doc_id").select("toxic", "text").collect()
     toxic, clean = (without_near_copies([r["text"] for r in sample if r["toxic"] == x]) for x in (1, 0))
     insults, stems = find_insults(toxic, clean)
     reader = Scorer(insults, stems, ())

@@ -30,7 +30,6 @@ from clickscope.plans import incremental
 from clickscope.plans import sinks
 from clickscope.sources import landing, synthetic, tables
 from clickscope.sparkenv import scratch_path
-from clickscope.streaming import replay
 
 # The close of the reporting period the shop's tables cover (January 2024): the
 # default run instant of KPI snapshots and the as-of instant of RFM scores.
@@ -314,26 +313,6 @@ def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_back(spark, path, schema=tables.SITE_EVENTS_SCHEMA)
 
 
-def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct users per day as the 24-hour-lateness stream emits them (exact replay)."""
-    return replay.daily_active_users(tables.site_events(spark, folder), 24)
-
-
-def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated events as the 24-hour-lateness stream emits them (exact replay)."""
-    return replay.deduplicated(tables.site_events(spark, folder), 24)
-
-
-def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly funnel counts as the 6-hour-lateness stream emits them (exact replay)."""
-    return replay.hourly_funnel(tables.site_events(spark, folder), tables.products(spark, folder), 6)
-
-
-def stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """30-minute gap sessions as the 1-hour-lateness stream emits them (exact replay)."""
-    return replay.session_windows(tables.site_events(spark, folder), 30, 1)
-
-
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active users per day (HyperLogLog++)."""
     return approx_ops.approx_daily_active_users(tables.site_events(spark, folder))

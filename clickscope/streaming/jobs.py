@@ -8,9 +8,7 @@ across restarts:
 * ``foreachBatch`` writers key their output by batch id and overwrite that key,
   so a batch replayed after a failure replaces its own earlier attempt.
 
-Event-time jobs declare a watermark (lateness allowance) so state is bounded:
-windows are emitted, and their state dropped, once the watermark passes them.
-:mod:`clickscope.streaming.replay` computes the same results in one batch pass.
+Jobs that judge rows by event time are in :mod:`clickscope.streaming.eventtime`.
 """
 
 from __future__ import annotations
@@ -24,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickscope.functions import safe_ratio, utc_date
+from clickscope.functions import safe_ratio
 from clickscope.operators.anomalies import conversion_anomalies
 from clickscope.operators.attribution import ATTRIBUTION_COLUMNS, best_touch_per_order_row, pick_winner_per_order
-from clickscope.operators.funnel import _stage_counts, funnel_counts
+from clickscope.operators.funnel import funnel_counts
 from clickscope.sources import landing
 
 
@@ -38,7 +36,7 @@ def read_arrivals(spark: SparkSession, source: str, schema: T.StructType, files_
             .option("maxFilesPerTrigger", files_per_batch).load(source))
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -57,54 +55,14 @@ def event_type_counts(events: DataFrame, target: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
+    return start_stream(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
 
 
 def append_events(events: DataFrame, target: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Append every arriving row to a Parquet table exactly once (file sink)."""
-    return _start(events.writeStream.format("parquet").option("path", target).outputMode("append"),
-                  checkpoint, available_now)
-
-
-def dedup_events(events: DataFrame, target: str, checkpoint: str, lateness: str = "24 hours",
-                 available_now: bool = True) -> StreamingQuery:
-    """Emit each event (all columns but received_at) once, dropping rows later than the
-    watermark; the dedup state of an event is dropped once the watermark passes it."""
-    keys = [c for c in events.columns if c != "received_at"]
-    deduped = (events.where(F.col("timestamp").isNotNull())
-               .withWatermark("timestamp", lateness).dropDuplicates(keys))
-    return _start(deduped.writeStream.format("parquet").option("path", target).outputMode("append"),
-                  checkpoint, available_now)
-
-
-def hourly_funnel(events: DataFrame, products: DataFrame, target: str, checkpoint: str,
-                  lateness: str = "6 hours", available_now: bool = True) -> StreamingQuery:
-    """Funnel counts per event hour, category, device and referrer; each hour is
-    appended once the watermark closes it."""
-    catalog = products.where(F.col("product_id").isNotNull()).select("product_id", "category")
-    counts = (events.where(F.col("timestamp").isNotNull())
-              .withWatermark("timestamp", lateness)
-              .join(catalog, "product_id")
-              .groupBy(F.window("timestamp", "1 hour"), "category", "device", "referrer")
-              .agg(*_stage_counts(F.col("event_type")))
-              .select(F.col("window.start").alias("window_start"), "category", "device", "referrer",
-                      "views", "adds", "purchases"))
-    return _start(counts.writeStream.format("parquet").option("path", target).outputMode("append"),
-                  checkpoint, available_now)
-
-
-def session_windows(events: DataFrame, target: str, checkpoint: str, gap: str = "30 minutes",
-                    lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
-    """Gap sessions per user, appended once the watermark passes the session's end."""
-    sessions = (events.where(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
-                .withWatermark("timestamp", lateness)
-                .groupBy("user_id", F.session_window("timestamp", gap))
-                .agg(F.count(F.lit(1)).alias("events"))
-                .select("user_id", F.col("session_window.start").alias("session_start"),
-                        F.col("session_window.end").alias("session_end"), "events"))
-    return _start(sessions.writeStream.format("parquet").option("path", target).outputMode("append"),
-                  checkpoint, available_now)
+    return start_stream(events.writeStream.format("parquet").option("path", target).outputMode("append"),
+                        checkpoint, available_now)
 
 
 def landing_lines_of(files: DataFrame) -> DataFrame:
@@ -152,10 +110,10 @@ def ingest_drops(spark: SparkSession, source: str, out_root: str, checkpoint: st
             for c in checked.values():
                 c.unpersist()
 
-    return _start(files.writeStream.foreachBatch(process), checkpoint, available_now)
+    return start_stream(files.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id``; a replayed batch replaces itself."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
@@ -181,9 +139,9 @@ def attribute_arriving_orders(orders: DataFrame, read_events: Callable[[], DataF
         earliest = F.lit(span["first"]) - F.make_dt_interval(hours=F.lit(math.ceil(lookback_hours)))
         recent = F.col("timestamp").between(earliest, F.lit(span["last"]))
         relevant = read_events().where(recent).join(buyers, "user_id", "left_semi")
-        _write_batch(best_touch_per_order_row(relevant, o, lookback_hours), target, batch_id)
+        write_batch(best_touch_per_order_row(relevant, o, lookback_hours), target, batch_id)
 
-    return _start(orders.writeStream.foreachBatch(process), checkpoint, available_now)
+    return start_stream(orders.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def attributed_orders(spark: SparkSession, target: str) -> DataFrame:
@@ -209,7 +167,7 @@ def conversion_alerts(events: DataFrame, products: DataFrame, deltas: str, alert
 
     def process(batch: DataFrame, batch_id: int) -> None:
         delta = funnel_counts(batch, products)
-        _write_batch(delta, deltas, batch_id)
+        write_batch(delta, deltas, batch_id)
         spark = batch.sparkSession
         # The schema is given, as a first batch that matches no product writes no file.
         written = spark.read.schema(delta.withColumn("batch_id", F.lit(0)).schema).parquet(deltas)
@@ -227,24 +185,6 @@ def conversion_alerts(events: DataFrame, products: DataFrame, deltas: str, alert
         flagged = conversion_anomalies(running, history_rows=history_rows, threshold=threshold)
         keys = [*series, "event_date"]
         now = flagged.join(touched, [flagged[c].eqNullSafe(touched[c]) for c in keys], "left_semi")
-        _write_batch(now, alerts, batch_id)
+        write_batch(now, alerts, batch_id)
 
-    return _start(events.writeStream.foreachBatch(process), checkpoint, available_now)
-
-
-def daily_active_users(events: DataFrame, target: str, checkpoint: str, lateness: str = "24 hours",
-                       available_now: bool = True) -> StreamingQuery:
-    """Distinct users per UTC day, appended once the watermark closes the day.
-
-    The first event of each (user, day) passes a deduplication held for the
-    lateness allowance; a day window then counts them.
-    """
-    firsts = (events.where(F.col("timestamp").isNotNull())
-              .withWatermark("timestamp", lateness)
-              .withColumn("_day", utc_date("timestamp"))
-              .dropDuplicatesWithinWatermark(["user_id", "_day"]))
-    counts = (firsts.groupBy(F.window("timestamp", "1 day"))
-              .agg(F.count("user_id").alias("active_users"))
-              .select(utc_date("window.start").alias("day"), "active_users"))
-    return _start(counts.writeStream.format("parquet").option("path", target).outputMode("append"),
-                  checkpoint, available_now)
+    return start_stream(events.writeStream.foreachBatch(process), checkpoint, available_now)

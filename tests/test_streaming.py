@@ -1,17 +1,19 @@
-"""Structured Streaming jobs: restarts neither lose nor repeat rows, and what the
-watermarked jobs emit agrees with the exact batch replay."""
+"""Structured Streaming jobs: restarts neither lose nor repeat rows, and
+event-time results do not depend on how arrivals are cut into micro-batches."""
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickscope.functions import utc_date
 from clickscope.operators.metrics import events_by_type
 from clickscope.sources import landing, tables
 from clickscope.sparkenv import scratch_path
+from clickscope.streaming import eventtime
 from clickscope.streaming import jobs as stream_jobs
-from clickscope.streaming import replay
+from tests.oracle import assert_same, duck
 
 UTC = dt.timezone.utc
 
@@ -65,35 +67,69 @@ def test_dedup_stream_drops_copies_and_late_rows(spark):
     for wave in (rows_wave1, rows_wave2):
         _rows(spark, wave).write.mode("append").parquet(source)
         # Each wave is one micro-batch, so the order of its files does not matter.
-        stream_jobs.dedup_events(stream_jobs.read_arrivals(spark, source, tables.SITE_EVENTS_SCHEMA, 100),
-                                 target, ckpt).awaitTermination()
-    got = {(r.user_id, r.received_at) for r in spark.read.parquet(target).collect()}
+        eventtime.dedup_events(stream_jobs.read_arrivals(spark, source, tables.SITE_EVENTS_SCHEMA, 100),
+                               target, ckpt).awaitTermination()
+    got = {(r.user_id, r.received_at) for r in spark.read.parquet(f"{target}/closed").collect()}
     assert got == {(1, dt.datetime(2024, 1, 5, 10, 0, 1)), (2, dt.datetime(2024, 1, 6, 12, 0, 1))}
 
 
-def test_watermarked_streams_agree_with_replay(spark, small_dir):
-    events = tables.site_events(spark, small_dir)
-    products = tables.products(spark, small_dir)
-    funnel_out, sessions_out = scratch_path(spark, "funnel"), scratch_path(spark, "sessions")
-    source = scratch_path(spark, "src")
-    # One file per arrival day, offered in arrival order.
-    day = utc_date("received_at")
-    days = sorted(r[0] for r in events.select(day).distinct().collect())
-    ck1, ck2 = scratch_path(spark, "ck"), scratch_path(spark, "ck")
-    for d in days:
-        events.where(day == F.lit(d)).coalesce(1).write.mode("append").parquet(source)
-    stream = stream_jobs.read_arrivals(spark, source, tables.SITE_EVENTS_SCHEMA, 4)
-    stream_jobs.hourly_funnel(stream, products, funnel_out, ck1).awaitTermination()
-    stream_jobs.session_windows(stream, sessions_out, ck2).awaitTermination()
-    # Emitted hours are a subset of the replay's groups (lateness is judged per group of
-    # arrival days here, not per hour).
-    emitted = spark.read.parquet(funnel_out)
-    full = replay.hourly_funnel(events, products, 6 * 24 * 40)
-    keys = ["window_start", "category", "device", "referrer"]
-    assert emitted.select(keys).exceptAll(full.select(keys)).count() == 0
-    sessions = spark.read.parquet(sessions_out)
-    assert sessions.count() > 0
-    assert sessions.where(F.col("session_end") <= F.col("session_start")).count() == 0
+def _run_hours_in_batches(spark, events, cuts, start):
+    """Micro-batches cut inside and between arrival hours, with a restart after each."""
+    source, folder, ckpt = scratch_path(spark, "src"), scratch_path(spark, "out"), scratch_path(spark, "ckpt")
+    arrived = F.col("received_at")
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        wave = events if low is None else events.where(arrived >= F.lit(low))
+        wave = wave if high is None else wave.where(arrived < F.lit(high))
+        wave.write.mode("append").parquet(source)
+        start(stream_jobs.read_arrivals(spark, source, tables.SITE_EVENTS_SCHEMA, 1000), folder, ckpt).awaitTermination()
+    return folder
+
+
+EVENT_TIME_JOBS = {
+    "daily_active_users": eventtime.STREAM_DAILY_ACTIVE_USERS_SQL,
+    "hourly_funnel": eventtime.STREAM_HOURLY_FUNNEL_SQL,
+    "session_windows": eventtime.STREAM_SESSION_WINDOWS_SQL,
+    "dedup_events": eventtime.STREAM_DEDUP_EVENTS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(EVENT_TIME_JOBS))
+@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+def test_event_time_streams_match_sql_over_all_arrivals(spark, request, name, data):
+    path = request.getfixturevalue(data)
+    events, products = tables.site_events(spark, path), tables.products(spark, path)
+    job = getattr(eventtime, name)
+
+    def start(stream, folder, ckpt):
+        return job(stream, products, folder, ckpt) if name == "hourly_funnel" else job(stream, folder, ckpt)
+
+    folder = _run_hours_in_batches(spark, events, [_t(9, 13, 20), _t(20, 7)], start)
+    if name == "dedup_events":
+        got = eventtime.appended_events(spark, folder, tables.SITE_EVENTS_SCHEMA).drop("batch_id")
+    else:
+        got = eventtime.results(spark, folder)
+        assert spark.read.parquet(f"{folder}/closed").count() > 0
+    assert_same(got, duck(path), EVENT_TIME_JOBS[name])
+
+
+def test_a_session_is_written_once_after_the_watermark_passes_its_end(spark):
+    # Made-up clicks of one user: a session over two batches, then a much later event.
+    def click(at, arrived):
+        return (1, at, "view", 7, "s1", "mobile", "google", arrived)
+
+    waves = [[click(_t(5, 10), _t(5, 10, 0, 1))], [click(_t(5, 10, 20), _t(5, 11))],
+             [click(_t(7, 10), _t(7, 10))], [click(_t(7, 10, 1), _t(7, 11, 1))]]
+    source, folder, ckpt = scratch_path(spark, "src"), scratch_path(spark, "out"), scratch_path(spark, "ckpt")
+    closed = []
+    for wave in waves:
+        _rows(spark, wave).write.mode("append").parquet(source)
+        stream = stream_jobs.read_arrivals(spark, source, tables.SITE_EVENTS_SCHEMA, 1000)
+        eventtime.session_windows(stream, folder, ckpt).awaitTermination()
+        schema = "user_id BIGINT, events BIGINT"
+        closed.append([tuple(r)[:2] for r in spark.read.schema(schema).parquet(f"{folder}/closed").collect()])
+    # The later event closes the session only once its own arrival hour is over.
+    assert closed == [[], [], [], [(1, 2)]]
+    assert sorted(r.events for r in eventtime.results(spark, folder).collect()) == [2, 2]
 
 
 def test_ingest_counts_match_batch_loaders(spark, small_dir):
@@ -140,16 +176,3 @@ def test_alerts_from_one_batch_equal_batch_anomalies(spark, small_dir):
     got = spark.read.parquet(alerts).drop("batch_id")
     want = conversion_anomalies(daily_funnel(events, products))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_daily_active_users_stream_never_exceeds_the_replay(spark, small_dir):
-    events = tables.site_events(spark, small_dir)
-    source, target, ckpt = scratch_path(spark, "src"), scratch_path(spark, "dau"), scratch_path(spark, "ck")
-    day = utc_date("received_at")
-    for d in sorted(r[0] for r in events.select(day).distinct().collect()):
-        events.where(day == F.lit(d)).coalesce(1).write.mode("append").parquet(source)
-    stream = stream_jobs.read_arrivals(spark, source, tables.SITE_EVENTS_SCHEMA, 4)
-    stream_jobs.daily_active_users(stream, target, ckpt).awaitTermination()
-    got = {r.day: r.active_users for r in spark.read.parquet(target).collect()}
-    full = {r.day: r.active_users for r in replay.daily_active_users(events, 24 * 60).collect()}
-    assert got and all(got[d] <= full[d] for d in got)

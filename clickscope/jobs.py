@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from clickscope.operators import anomalies as anomaly_ops
 from clickscope.operators import approx as approx_ops
 from clickscope.operators import attribution as attribution_ops
-from clickscope.operators import catalog as catalog_ops
 from clickscope.operators import cooccurrence as pair_ops
 from clickscope.operators import funnel as funnel_ops
 from clickscope.operators import graph as graph_ops
@@ -25,6 +24,7 @@ from clickscope.operators import models as model_ops
 from clickscope.operators import quality as quality_ops
 from clickscope.operators import sessions as session_ops
 from clickscope.plans import batch as batch_plan
+from clickscope.plans import catalog as catalog_plan
 from clickscope.plans import history as history_plan
 from clickscope.plans import incremental
 from clickscope.plans import sinks
@@ -242,14 +242,18 @@ def load_catalog_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw drop lines the loaders drop or partly null, with the first reason."""
-    return landing.quarantine(tables.landing_lines(spark, folder))
+    """Raw drop lines the loaders drop or partly null, with the first reason, written to
+    their own table and read back."""
+    rejected = landing.quarantine(tables.landing_lines(spark, folder))
+    return sinks.read_back(spark, sinks.write_table(rejected, scratch_path(spark, "quarantine")))
 
 
 def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The product table after merging every catalog drop by product_id, latest drop winning."""
     drops = landing.load_drops(tables.landing_lines(spark, folder), "catalog.csv", with_position=True)
-    return catalog_ops.upsert_latest(tables.products(spark, folder), drops)
+    table = scratch_path(spark, "product-table")
+    catalog_plan.merge_drops(spark, tables.products(spark, folder), drops, table)
+    return catalog_plan.current_products(spark, table)
 
 
 def synth_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,9 +362,10 @@ def incremental_funnel_refresh(spark: SparkSession, folder: str) -> DataFrame:
     stop and resume midway; returns the table after the last batch."""
     events, products = tables.site_events(spark, folder), tables.products(spark, folder)
     table, log = scratch_path(spark, "funnel-table"), scratch_path(spark, "funnel-log")
+    by_day = scratch_path(spark, "events-by-event-day")
     half = len(incremental.arrival_days(events)) // 2
-    incremental.refresh_funnel(spark, events, products, table, log, max_batches=half)
-    incremental.refresh_funnel(spark, events, products, table, log)
+    incremental.refresh_funnel(spark, events, products, table, log, by_day, max_batches=half)
+    incremental.refresh_funnel(spark, events, products, table, log, by_day)
     return incremental.read_funnel_table(spark, table)
 
 

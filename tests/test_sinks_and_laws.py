@@ -12,6 +12,7 @@ from clickscope.operators.funnel import daily_funnel
 from clickscope.operators.metrics import kpi_snapshot
 from clickscope.operators.quality import canonical_events, dedup_events
 from clickscope.plans import batch, history
+from clickscope.plans.catalog import current_products, merge_drops
 from clickscope.plans.sinks import is_warehouse_table, read_back, write_table, writer_for
 from clickscope.sources import landing, tables
 from clickscope.sparkenv import scratch_path
@@ -100,6 +101,22 @@ def test_catalog_upsert_is_idempotent(spark, odd_dir):
     assert per_id.where("count <> 1").count() == 0
 
 
+def test_each_drop_is_merged_once_and_in_order(spark):
+    # Made-up catalog rows: product 1 twice in the table and in both drops, the later line winning.
+    products = "product_id BIGINT, category STRING, brand STRING, price DOUBLE"
+    initial = spark.createDataFrame([(1, "a", "x", 1.0), (1, "a", "x", 2.0), (2, "b", "y", 3.0)], products)
+    drops = spark.createDataFrame(
+        [(1, "a", "x", 9.0, "d1", 2), (1, "a", "x", 5.0, "d2", 2), (1, "a", "x", 6.0, "d2", 3),
+         (3, "c", "z", 4.0, "d1", 3), (None, "c", "z", 4.0, "d1", 4)],
+        products + ", drop_name STRING, line_number INT")
+    table = scratch_path(spark, "products")
+    assert merge_drops(spark, initial, drops.where("drop_name = 'd1'"), table) == ["d1"]
+    assert sorted(r.price for r in current_products(spark, table).collect()) == [3.0, 4.0, 9.0]
+    assert merge_drops(spark, initial, drops, table) == ["d2"]
+    assert merge_drops(spark, initial, drops, table) == []
+    assert sorted(r.price for r in current_products(spark, table).collect()) == [3.0, 4.0, 6.0]
+
+
 def test_command_line_runs_a_report(spark, small_dir):
     from clickscope.__main__ import available, main
     assert {"daily_funnel", "last_touch_attribution", "sessionize"} <= set(available())

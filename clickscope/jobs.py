@@ -323,7 +323,7 @@ def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_segment_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct session tokens per day, device and referrer (HyperLogLog++)."""
+    """Estimated distinct session tokens per day, device and referrer (theta sketch)."""
     return approx_ops.approx_segment_sessions(tables.site_events(spark, folder))
 
 
@@ -333,7 +333,7 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate 20 most viewed products from a frequent-items sketch."""
+    """The 20 most viewed products among those that a frequent-items sketch names."""
     return approx_ops.approx_top_viewed_products(tables.site_events(spark, folder))
 
 

@@ -9,11 +9,13 @@ are aligned. The filter loses nothing; the alignment decides.
 from __future__ import annotations
 
 import math
-from functools import cache
+from collections.abc import Iterator
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.batches import Columns, map_columns
@@ -27,6 +29,9 @@ BLOCK_BYTES = 16_000_000
 CHUNK_BYTES = 4_000_000
 FILTER_BITS = 20
 
+#: Ids and texts of benchmark items.
+Items = tuple[tuple[int, str], ...]
+
 
 def codes(text: np.ndarray) -> np.ndarray:
     """A hash of the q-gram that starts at each byte; zero bytes follow the end."""
@@ -92,7 +97,7 @@ def align(item: bytes, text: bytes, first: int, last: int, most: int) -> tuple[i
 class Finder:
     """The q-grams of benchmark items, ready to be looked for."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...], max_edits: float):
+    def __init__(self, items: Items, max_edits: float):
         self.items = [(i, text.encode().lower()) for i, text in items if len(text.encode()) >= Q]
         sizes = np.array([len(t) for _, t in self.items], np.int64)
         self.edits = np.array([budget(n, max_edits) for n in sizes], np.int64)
@@ -144,7 +149,7 @@ class Finder:
 
 
 @cache
-def finder(items: tuple[tuple[int, str], ...], max_edits: float) -> Finder:
+def finder(items: Items, max_edits: float) -> Finder:
     """One table of q-grams per worker process."""
     return Finder(items, max_edits)
 
@@ -156,18 +161,21 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, max_edits: float =
     Overlapping finds of one item count once, the one with the fewest edits. NULL and
     empty texts match nothing, nor do items under 10 bytes. A clean document has no row.
     """
+    passages = [find_block(documents, items, max_edits) for items in item_blocks(benchmark)]
+    return reduce(DataFrame.union, passages)
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The benchmark's items in blocks of about ``BLOCK_BYTES``; an empty benchmark is one empty block."""
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        passages = find_block(documents, tuple(sorted((r["item_id"], r["text"]) for r in rows)), max_edits)
-        found = passages if found is None else found.union(passages)
-    return found
+        yield tuple(sorted((r["item_id"], r["text"]) for r in rows))
 
 
-def find_block(documents: DataFrame, items: tuple[tuple[int, str], ...], max_edits: float) -> DataFrame:
+def find_block(documents: DataFrame, items: Items, max_edits: float) -> DataFrame:
     known = documents.sparkSession.sparkContext.broadcast(items)
 
     def run(columns: Columns) -> Columns:
@@ -207,6 +215,20 @@ def chunks(ids: list, texts: list):
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
-    """``documents`` without those that repeat a benchmark item; rows with a NULL ``doc_id`` stay."""
-    found = find_passages(documents, benchmark, max_edits).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without those that repeat a benchmark item, judged by their text alone; all columns stay."""
+    for items in item_blocks(benchmark):
+        documents = documents.where(holds_none(documents, items, max_edits))
+    return documents
+
+
+def holds_none(documents: DataFrame, items: Items, max_edits: float) -> Column:
+    """Whether a document's text repeats none of ``items``."""
+    known = documents.sparkSession.sparkContext.broadcast(items)
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        search = finder(known.value, max_edits)
+        found = (matches for _, group in chunks(texts, texts) for matches in search.find(group))
+        return pd.Series([not matches for matches in found], dtype=bool)
+
+    return clean("text")

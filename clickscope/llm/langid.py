@@ -85,7 +85,8 @@ class Classifier:
     def classify(self, text: str | None) -> tuple[str, float, float]:
         """Language, score (0 to 1) and margin: the share of bytes that the second language needs more."""
         words = plain_words(text) if text and self.compressors else []
-        if not words:
+        # Words may hold numerals such as "²", which are no letters.
+        if not any(c.isalpha() for word in words for c in word):
             return UNDETERMINED, 0.0, 0.0
         content = f" {' '.join(words)} ".encode()
         pieces = [content[i : i + PIECE_BYTES] for i in range(0, len(content), PIECE_BYTES)]

@@ -107,10 +107,11 @@ def scan(documents: DataFrame) -> DataFrame:
 
     def run(columns: Columns) -> Columns:
         out: Columns = {name: [] for name in fields}
-        for doc_id, text in zip(columns["doc_id"], columns["text"], strict=True):
+        for doc_id, key, text in zip(columns["doc_id"], columns["text_key"], columns["text"], strict=True):
             spans = base_spans(text := text or "")
             mentions = sorted([*spans, *((a, -1, b) for a, b in other_mentions(text, spans))])
             out["doc_id"].append(doc_id)
+            out["text_key"].append(key)
             for number, kind in enumerate(KINDS):
                 out[f"n_{kind}"].append(sum(k == number for _, k, _ in spans))
             out["starts"].append([a for a, _, _ in mentions])
@@ -121,11 +122,12 @@ def scan(documents: DataFrame) -> DataFrame:
             out["base_sha256"].append(hashlib.sha256(describe(spans).encode()).hexdigest())
         return out
 
-    fields = {"doc_id": "long"} | {f"n_{kind}": "long" for kind in KINDS} | {
+    fields = {"doc_id": "long", "text_key": "long"} | {f"n_{kind}": "long" for kind in KINDS} | {
         "starts": "array<long>", "ends": "array<long>", "kinds": "array<int>",
         "contexts": "array<string>", "found": "array<string>", "base_sha256": "string",
     }
-    return map_columns(documents.select("doc_id", "text"), fields, run).withColumn("row", F.monotonically_increasing_id())
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return map_columns(rows, fields, run).withColumn("row", F.monotonically_increasing_id())
 
 
 def learn_patterns(mentions: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS, min_score: float = MIN_SCORE) -> DataFrame:
@@ -156,15 +158,15 @@ def learn_patterns(mentions: DataFrame, rounds: int = ROUNDS, min_seeds: int = M
 
 
 def discover(scanned: DataFrame) -> DataFrame:
-    """``row``, ``doc_id`` and ``added`` (structs of start, kind, end): what learned patterns find beside the base spans."""
+    """``row``, ``text_key`` and ``added`` (structs of start, kind, end): what learned patterns find beside the base spans."""
     each = F.explode(F.arrays_zip("starts", "ends", "kinds", "contexts", "found")).alias("m")
-    mentions = scanned.select("row", "doc_id", each).select(
-        "row", "doc_id", F.col("m.starts").alias("start"), F.col("m.ends").alias("end"),
+    mentions = scanned.select("row", "text_key", each).select(
+        "row", "text_key", F.col("m.starts").alias("start"), F.col("m.ends").alias("end"),
         F.col("m.kinds").alias("kind"), F.col("m.contexts").alias("context"), F.col("m.found").alias("value"),
     )
     patterns = learn_patterns(mentions)
     hits = mentions.where("kind < 0").drop("kind").join(patterns, "context")
-    return hits.groupBy("row", "doc_id").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
+    return hits.groupBy("row", "text_key").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -179,7 +181,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     every = F.array_sort(F.when(F.col("added").isNull(), base).otherwise(F.concat(base, "added")))
     names = F.array(*map(F.lit, KINDS))
     joined = F.transform(every, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"]))
-    return scanned.join(discover(scanned).drop("doc_id"), "row", "left").select(
+    return scanned.join(discover(scanned).drop("text_key"), "row", "left").select(
         "doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", F.array_join(joined, ",").alias("spans"),
         F.coalesce(F.size("added"), F.lit(0)).alias("n_added"),
     )
@@ -189,13 +191,11 @@ def redact(documents: DataFrame) -> DataFrame:
     """``documents`` with each span of personal data replaced by its kind in angle brackets.
 
     ``n_chars`` follows the new text if the table has it. All other columns stay.
-    Overlapping spans become one mark, named for the first. A NULL ``doc_id`` only
-    gets its base spans.
+    Overlapping spans become one mark, named for the first. What patterns find in a
+    text goes to all rows with this text, whatever their ids.
     """
-    added = discover(saved(scan(documents))).where("doc_id is not null").groupBy("doc_id").agg(
-        F.flatten(F.collect_list("added")).alias("added")
-    ).select(
-        F.col("doc_id").alias("added_to"),
+    added = discover(saved(scan(documents))).groupBy("text_key").agg(F.first("added").alias("added")).select(
+        F.col("text_key").alias("added_to"),
         *(F.expr(f"transform(added, span -> cast(span.{part} as long))").alias(f"added_{part}") for part in ("start", "kind", "end")),
     )
 
@@ -204,7 +204,7 @@ def redact(documents: DataFrame) -> DataFrame:
         return pd.Series(list(map(masked, texts, starts, kinds, ends)), dtype=object)
 
     text = mask("text", "added_start", "added_kind", "added_end")
-    joined = documents.join(added, documents["doc_id"] == added["added_to"], "left").withColumn("text", text)
+    joined = documents.join(added, F.xxhash64(documents["text"]) == added["added_to"], "left").withColumn("text", text)
     if "n_chars" in documents.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return joined.select(*documents.columns)

@@ -58,13 +58,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``bits``, the fingerprint as a signed long."""
 
     def run(columns: Columns) -> Columns:
         prints = np.array([fingerprint(t, shingle_words) for t in columns["text"]], np.uint64).view(np.int64)
-        return {"doc_id": columns["doc_id"], "bits": prints}
+        return {"doc_id": columns["doc_id"], "text_key": columns["text_key"], "bits": prints}
 
-    return map_columns(documents.select("doc_id", "text"), {"doc_id": "long", "bits": "long"}, run)
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return map_columns(rows, {"doc_id": "long", "text_key": "long", "bits": "long"}, run)
 
 
 def at_anchors(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,6 +163,17 @@ def near_links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return sorted_rows.mapInArrow(link, ddl({"a": "long", "b": "long"}))
 
 
+def grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The fingerprints, each with the ``component_id`` of its document."""
+    prints = saved(fingerprints(documents, shingle_words))
+    points = prints.groupBy("bits").agg(F.min("doc_id").alias("owner"))
+    groups = components(near_links(points.where("owner is not null"), max_bits))
+    classes = points.join(groups, points["owner"] == groups["node"], "left").select(
+        "bits", F.coalesce("component", "owner").alias("component_id")
+    )
+    return prints.join(classes, "bits")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
 
@@ -171,17 +183,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     blank) have fingerprint 0 and link like any others. Rows with a NULL ``doc_id``
     keep their fingerprint and have a NULL component unless others share it.
     """
-    prints = saved(fingerprints(documents, shingle_words))
-    points = prints.groupBy("bits").agg(F.min("doc_id").alias("owner"))
-    groups = components(near_links(points.where("owner is not null"), max_bits))
-    classes = points.join(groups, points["owner"] == groups["node"], "left").select(
-        "bits", F.coalesce("component", "owner").alias("component_id")
-    )
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
-    return prints.join(classes, "bits").select("doc_id", digits, "component_id")
+    return grouped(documents, shingle_words, max_bits).select("doc_id", digits, "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each component; rows with a NULL ``doc_id`` stay."""
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    return documents.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    """The document with the smallest ``doc_id`` of each component; rows with a NULL ``doc_id`` stay.
+
+    An id may come with several texts: each is judged by its own component. Of rows
+    that share the id which stays, one is kept.
+    """
+    groups = grouped(documents, shingle_words, max_bits)
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_text"))
+    same_row = (documents["doc_id"] == gone["gone_id"]) & (F.xxhash64(documents["text"]) == gone["gone_text"])
+    kept = documents.join(gone, same_row, "left_anti")
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))

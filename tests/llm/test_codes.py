@@ -90,4 +90,5 @@ def test_grammar_tells_clauses_apart():
 
 def test_text_without_letters_has_no_language():
     assert langid.Classifier({"en": b"the and of with"}).classify("12 !?")[0] == langid.UNDETERMINED
+    assert langid.Classifier({"en": b"the and of with"}).classify("½ ²")[0] == langid.UNDETERMINED
     assert langid.Classifier({}).classify("words")[0] == langid.UNDETERMINED

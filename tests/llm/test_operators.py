@@ -48,6 +48,35 @@ def test_near_duplicates_share_the_smallest_id(documents):
     assert sorted(r["doc_id"] or 0 for r in simhash.without_near_duplicates(documents).collect())[:2] == [0, 1]
 
 
+def test_an_id_with_several_texts_is_judged_by_each_text(spark):
+    # Made-up rows: id 2 holds a copy of document 1 and, twice, a text of its own.
+    own = "red green blue white black brown grey pink"
+    rows = [(1, LONG), (2, LONG), (2, own), (2, own), (3, own), (None, own)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(simhash.without_near_duplicates(table).collect(), key=str) == sorted([(1, LONG), (2, own), (None, own)], key=str)
+    # Twelve callers teach a context; the same id then comes with and without it.
+    calls = [(i, f"phone: +1 (555) 555-01{i:02d} today") for i in range(12)] + [(50, "phone: 555/0199/77 today"), (50, LONG), (None, "phone: 555/0199/77 today")]
+    kept = pii.redact(spark.createDataFrame(calls, "doc_id long, text string")).where("doc_id = 50 or doc_id is null")
+    assert sorted(kept.collect(), key=str) == sorted([(50, "phone: <phone> today"), (50, LONG), (None, "phone: <phone> today")], key=str)
+
+
+def test_odd_tables_keep_every_row(spark, odd_dir):
+    documents = queries.read(spark, odd_dir, "documents")
+    ids = sorted(str(r[0]) for r in documents.select("doc_id").collect())
+    texts = {(r["doc_id"], r["text"]) for r in documents.select("doc_id", "text").collect()}
+    for report in (
+        queries.personal_data, queries.token_digests, queries.near_duplicate_groups, queries.languages,
+        queries.repeated_strings, queries.shards, queries.toxic_documents,
+    ):
+        assert sorted(str(r["doc_id"]) for r in report(spark, odd_dir).collect()) == ids, report.__name__
+    found = queries.near_duplicate_groups(spark, odd_dir).collect()
+    expected = {i: set() for i, _ in texts}
+    for i, text in texts:
+        expected[i].add(f"{simhash.fingerprint(text):016x}")
+    assert all(r["fingerprint"] in expected[r["doc_id"]] for r in found)
+    assert queries.benchmark_passages(spark, odd_dir).where("edits < 0").isEmpty()
+
+
 def test_personal_data_is_replaced(documents):
     kept = {r["doc_id"]: r for r in pii.redact(documents).collect()}
     assert kept[6]["text"] == "mail <email> or call <phone>" and kept[4]["text"] is None and kept[1]["text"] == LONG
@@ -105,7 +134,7 @@ def test_empty_tables_give_empty_results(documents, spark):
     ]
     assert all(r.isEmpty() for r in results)
     found = decontaminate.without_benchmark(documents, benchmark)
-    assert {r["doc_id"] for r in found.collect()} == {4, 5, 6, 7, None}
+    assert {r["doc_id"] for r in found.collect()} == {4, 5, 6, 7}
 
 
 def test_held_out_accuracy(spark, small_dir):

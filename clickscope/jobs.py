@@ -18,6 +18,7 @@ from clickscope.operators import attribution as attribution_ops
 from clickscope.operators import cooccurrence as pair_ops
 from clickscope.operators import funnel as funnel_ops
 from clickscope.operators import graph as graph_ops
+from clickscope.operators import journeys as journey_ops
 from clickscope.operators import markov as markov_ops
 from clickscope.operators import metrics as metric_ops
 from clickscope.operators import models as model_ops
@@ -28,7 +29,7 @@ from clickscope.plans import catalog as catalog_plan
 from clickscope.plans import history as history_plan
 from clickscope.plans import incremental
 from clickscope.plans import sinks
-from clickscope.sources import landing, synthetic, tables
+from clickscope.sources import exports, landing, synthetic, tables
 from clickscope.sparkenv import scratch_path
 
 # The close of the reporting period the shop's tables cover (January 2024): the
@@ -435,3 +436,30 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     events = tables.site_events(spark, folder)
     return model_ops.recommend_products(events, tables.order_lines(spark, folder), tables.shop_orders(spark, folder),
                                         pair_ops.co_viewed_pairs(session_ops.sessionize(events)))
+
+
+def attribution_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What five attribution models credit to each referrer, to see how far they differ."""
+    return attribution_ops.compare_models(tables.site_events(spark, folder), tables.shop_orders(spark, folder))
+
+
+def session_event_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Which event type follows which within a session, and where sessions end."""
+    return journey_ops.event_flow(session_ops.sessionize(quality_ops.dedup_events(tables.site_events(spark, folder))))
+
+
+def purchase_tracking_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers and revenue per day that the clickstream's purchases miss."""
+    return journey_ops.purchase_tracking_gaps(tables.site_events(spark, folder), tables.shop_orders(spark, folder))
+
+
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per account, written as its own table and read back."""
+    profiles = journey_ops.customer_profiles(sessionize(spark, folder), tables.shop_orders(spark, folder),
+                                             tables.order_lines(spark, folder), tables.products(spark, folder))
+    return sinks.read_back(spark, sinks.write_table(profiles, scratch_path(spark, "customer-profiles")))
+
+
+def export_schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that an export's raw files bring, and the types that their values fit."""
+    return exports.schema_report(tables.read_table(spark, folder, "export_lines"))

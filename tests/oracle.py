@@ -5,7 +5,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["site_events", "shop_orders", "order_lines", "products", "landing_lines"]
+TABLES = ["site_events", "shop_orders", "order_lines", "products", "landing_lines", "export_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

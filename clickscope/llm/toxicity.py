@@ -34,13 +34,15 @@ NEGATIONS = "not no never isn't aren't don't nicht kein keine nie pas jamais ne
 REPORTS = "said says called calls wrote quoted sagte sagt nannte schrieb dit disait appelé écrit dijo dice llamó escribió"
 THREATS = "kill hurt destroy murder töten umbringen verletzen tuer frapper détruire matar herir destruir"
 
-#: Labelled texts read to learn from, for each label, and characters of each.
+#: Toxic texts read to learn from, and clean ones for each: they show which words are toxic by chance.
 SAMPLE_TEXTS = 2000
+CLEAN_SHARE = 4
+#: Characters read of each.
 SAMPLE_CHARACTERS = 4000
 #: An insult is a word, or a beginning of so many letters that several words share.
 STEM_LETTERS = (4, 5, 6)
-#: The least share (and number) of the toxic texts that use an insult, and of its users that are toxic.
-MIN_SUPPORT, MIN_TEXTS, MIN_PRECISION = 0.03, 5, 0.95
+#: The least number of toxic texts that use an insult, and the least share of its users that are toxic.
+MIN_TEXTS, MIN_PRECISION = 5, 0.95
 
 WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
 
@@ -151,17 +153,32 @@ def uses(text: str) -> set[str]:
     return words | {f"{w[:n]}-" for w in words for n in STEM_LETTERS if len(w) >= n}
 
 
+def chance(toxic: int, clean: int, share: float) -> float:
+    """At most how likely so many users of a word are toxic if only ``share`` of all texts are (Chernoff's bound)."""
+    users = toxic + clean
+    if toxic <= share * users:
+        return 1.0
+    parts = ((toxic, share), (clean, 1 - share))
+    return math.exp(sum(n * math.log(users * p / n) for n, p in parts if n))
+
+
 def find_insults(toxic: list[str], clean: list[str]) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """Words and stems that toxic texts use and others hardly do."""
+    """Words and stems that toxic texts use and others hardly do.
+
+    A number of texts is enough, whatever share of all toxic texts they are, so
+    that rare languages teach their insults too. It must be so large that fewer
+    than one word is expected to pass by chance.
+    """
     counts, others = Counter(), Counter()
     for text in toxic:
         counts.update(uses(text))
-    least = max(MIN_TEXTS, MIN_SUPPORT * len(toxic))
-    counts = Counter({w: n for w, n in counts.items() if n >= least})
+    counts = Counter({w: n for w, n in counts.items() if n >= MIN_TEXTS})
     for text in clean:
         others.update(uses(text) & counts.keys())
     rate = {w: n / len(toxic) for w, n in counts.items()}
     good = {w for w in counts if rate[w] >= MIN_PRECISION * (rate[w] + others[w] / max(1, len(clean)))}
+    share = len(toxic) / max(1, len(toxic) + len(clean))
+    good = {w for w in good if chance(counts[w], others[w], share) * len(counts) < 1}
     words = {w for w in good if w[-1] != "-"}
     # A stem is worth more than its words only if they are many.
     stems = {s for s in good - words if counts[s] > 1.2 * max((counts[w] for w in counts if w[-1] != "-" and w.startswith(s[:-1])), default=0)}
@@ -185,8 +202,8 @@ Model = tuple[tuple[str, ...], tuple[str, ...], tuple[float, ...]]
 def learn(documents: DataFrame, labels: DataFrame, labelled: Column | None = None, sample_texts: int = SAMPLE_TEXTS) -> Model:
     """Insults, stems and clause weights from the ``toxic`` label (0 or 1) of some documents.
 
-    Only rows where ``labelled`` holds are used: about ``sample_texts`` for each
-    label, picked by a hash of their id, come to the driver. NULL labels and texts
+    Only rows where ``labelled`` holds are used: about ``sample_texts`` toxic
+    ones and ``CLEAN_SHARE`` times as many others, picked by a hash of their id, come to the driver. NULL labels and texts
     teach nothing. Without examples of both labels, only threats at people count.
     """
     marked = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
@@ -194,7 +211,7 @@ def learn(documents: DataFrame, labels: DataFrame, labelled: Column | None = Non
     counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return (), (), (-3.0, 3.0, 1.0, 1.0, 4.0, 4.0)
-    share = F.when(F.col("toxic") == 1, min(1.0, sample_texts / counts[1])).otherwise(min(1.0, sample_texts / counts[0]))
+    share = F.when(F.col("toxic") == 1, min(1.0, sample_texts / counts[1])).otherwise(min(1.0, CLEAN_SHARE * sample_texts / counts[0]))
     drawn = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     texts = documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).where("text is not null")
     # The sample's size is bounded, so its ids go to the texts and not the other way round.

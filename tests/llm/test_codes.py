@@ -88,6 +88,15 @@ def test_grammar_tells_clauses_apart():
     assert not any(scorer.matches("you are kind")[m] for m in toxicity.MATCHES)
 
 
+def test_insults_of_a_rare_language_are_learned():
+    # Made-up texts: 12 of 1,012 toxic ones are in another language, with an insult of its own.
+    toxic = [f"blockhead number{'abcdefghij'[i % 10]}" for i in range(1000)] + ["menudo zopenco"] * 12
+    words, _ = toxicity.find_insults(toxic, ["a plain number", "menudo número"] * 1000)
+    assert {"blockhead", "zopenco"} <= set(words) and "menudo" not in words
+    # With few clean texts to compare, six users may all be toxic by chance.
+    assert "seldom" not in toxicity.find_insults(["seldom"] * 6 + ["blockhead"] * 994, ["plain"] * 10)[0]
+
+
 def test_text_without_letters_has_no_language():
     assert langid.Classifier({"en": b"the and of with"}).classify("12 !?")[0] == langid.UNDETERMINED
     assert langid.Classifier({"en": b"the and of with"}).classify("½ ²")[0] == langid.UNDETERMINED

@@ -82,6 +82,8 @@ GRAMMAR = compose(
 )
 
 
+#: A word, or punctuation that ends a clause: not within a number, and quotes and brackets only behind all words.
+PART = re.compile(rf"({WORD.pattern})|(?<!\d)[.,;:!?]|[.,;:!?](?!\d)|[。，；：！？]|[\"»”)]$")
 #: Symbols up to one that ends the clause, and those that make a clause worth reading.
 CLAUSE = re.compile(rb"[\x00-\x0f]*[\x10-\x1f]|[\x00-\x0f]+")
 HIT = re.compile(bytes([*b"[", THREAT, INSULT, 16 + THREAT, 16 + INSULT, *b"]"]))
@@ -97,25 +99,30 @@ class Scorer:
         stem = re.compile("|".join(map(re.escape, stems)) or r"(?!)")
 
         class Symbols(dict):
-            """Token to symbol; 16 more where it ends a clause. Bounded, as it is only a memory."""
-
-            def __missing__(self, token: str) -> int:
-                found = WORD.search(token)
-                word = found[0] if found else ""
-                symbol = symbols.get(word) or (INSULT if stem.match(word) else OTHER)
-                symbol += 16 * (token[-1] in ".,;:!?\"»”)")
+            """Token to the symbols of its words; 16 more where one ends a clause. Bounded, as it is only a memory."""
+
+            def __missing__(self, token: str) -> bytes:
+                read = bytearray()
+                for part in PART.finditer(token):
+                    if word := part[1]:
+                        read.append(symbols.get(word) or (INSULT if stem.match(word) else OTHER))
+                    elif read:
+                        read[-1] |= 16
+                    else:
+                        read.append(16 + OTHER)
                 if len(self) >= 300_000:
                     self.clear()
+                found = bytes(read)
                 if len(token) <= 64:
-                    self[token] = symbol
-                return symbol
+                    self[token] = found
+                return found
 
         self.symbols = Symbols()
 
     def matches(self, text: str) -> Counter:
         """How many clauses of each kind the grammar matches."""
         found: Counter = Counter()
-        read = bytes(map(self.symbols.__getitem__, text.lower().split()))
+        read = b"".join(map(self.symbols.__getitem__, text.lower().split()))
         for clause in CLAUSE.findall(read) if HIT.search(read) else ():
             state = 0
             for code in clause if HIT.search(clause) else ():

@@ -85,6 +85,11 @@ def test_grammar_tells_clauses_apart():
     assert scorer.matches("You blockhead.")[toxicity.AIMED_INSULT] == 1
     assert scorer.matches("This is not a blockhead.")[toxicity.DENIED] == 1
     assert scorer.matches("He left. A numbskull!")[toxicity.INSULT] == 1
+    # Words count wherever they stand, with a clause end where punctuation parts them.
+    assert scorer.matches("plain/blockhead")[toxicity.INSULT] == scorer.matches("oh...blockhead")[toxicity.INSULT] == 1
+    assert scorer.matches("you-blockhead")[toxicity.AIMED_INSULT] == scorer.matches("you 1,000 blockhead")[toxicity.AIMED_INSULT] == 1
+    assert scorer.matches("you,blockhead")[toxicity.INSULT] == scorer.matches("不，blockhead。")[toxicity.INSULT] == 1
+    assert scorer.matches('he said "blockhead"')[toxicity.QUOTED] == 1
     assert not any(scorer.matches("you are kind")[m] for m in toxicity.MATCHES)
 
 

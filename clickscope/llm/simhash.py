@@ -188,16 +188,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each component; rows with a NULL ``doc_id`` stay.
+    """The document with the smallest ``doc_id`` of each near-duplicate group; rows with a NULL ``doc_id`` stay.
 
-    An id may come with several texts: each is judged by its own component. Of rows
-    that share the id which stays, one is kept.
+    Groups are of texts, not of ids: an id that comes with several unrelated texts
+    may keep each of them. Of equal rows of id and text, one is kept.
     """
-    groups = grouped(documents, shingle_words, max_bits)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_text"))
-    same_row = (documents["doc_id"] == gone["gone_id"]) & (F.xxhash64(documents["text"]) == gone["gone_text"])
-    kept = documents.join(gone, same_row, "left_anti")
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    prints = saved(fingerprints(documents, shingle_words))
+    row = F.struct("doc_id", "text_key")
+    points = prints.where("doc_id is not null").groupBy("bits").agg(F.min(row).alias("first"))
+    groups = components(near_links(points.select("bits", F.col("bits").alias("owner")), max_bits))
+    named = points.join(groups, points["bits"] == groups["node"], "left").select("first", F.coalesce("component", "bits").alias("group"))
+    first = saved(named.groupBy("group").agg(F.min("first").alias("first")).select("first.*"))
+    same_row = (documents["doc_id"] == first["doc_id"]) & (F.xxhash64(documents["text"]) == first["text_key"])
+    kept = documents.join(first, same_row, "left_semi")
+    if not prints.join(first, ["doc_id", "text_key"]).groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text"])
+    return kept.union(documents.where("doc_id is null"))

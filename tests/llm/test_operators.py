@@ -54,6 +54,9 @@ def test_an_id_with_several_texts_is_judged_by_each_text(spark):
     rows = [(1, LONG), (2, LONG), (2, own), (2, own), (3, own), (None, own)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(simhash.without_near_duplicates(table).collect(), key=str) == sorted([(1, LONG), (2, own), (None, own)], key=str)
+    # Two unrelated texts share id 1, which is the smallest of both groups.
+    table = spark.createDataFrame([(1, LONG), (1, own), (2, own), (2, LONG)], "doc_id long, text string")
+    assert sorted(simhash.without_near_duplicates(table).collect()) == sorted([(1, LONG), (1, own)])
     # Twelve callers teach a context; the same id then comes with and without it.
     calls = [(i, f"phone: +1 (555) 555-01{i:02d} today") for i in range(12)] + [(50, "phone: 555/0199/77 today"), (50, LONG), (None, "phone: 555/0199/77 today")]
     kept = pii.redact(spark.createDataFrame(calls, "doc_id long, text string")).where("doc_id = 50 or doc_id is null")

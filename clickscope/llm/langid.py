@@ -23,7 +23,6 @@ from clickscope.llm.batches import Columns, map_columns
 UNDETERMINED = "und"
 #: Labelled texts read for each language's dictionary, and the dictionary's size.
 SAMPLE_TEXTS = 1000
-SAMPLE_CHARACTERS = 4000
 DICTIONARY_BYTES = 8 * 1024
 #: Texts are compressed in pieces, so that the dictionary stays near in long ones.
 PIECE_BYTES = 2 * 1024
@@ -42,8 +41,9 @@ def plain_words(text: str) -> list[str]:
 def learn(documents: DataFrame, labelled: Column | None = None, sample_texts: int = SAMPLE_TEXTS) -> dict[str, bytes]:
     """A dictionary for each value of ``lang`` among the rows where ``labelled`` holds.
 
-    About ``sample_texts`` texts of each language, picked by a hash of their id,
-    come to the driver: a bound that does not grow with the table. Rows with a NULL
+    About ``sample_texts`` texts of each language, picked by a hash of their id, are
+    read whole, a bound that does not grow with the table. Only counts of their words
+    come to the driver. Rows with a NULL
     ``lang`` or text teach nothing. An empty table gives no language.
     """
     rows = documents.where("lang is not null and text is not null and text <> ''")
@@ -53,12 +53,20 @@ def learn(documents: DataFrame, labelled: Column | None = None, sample_texts: in
         return {}
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_texts / n))])
     drawn = F.pmod(F.xxhash64(F.lit("dictionary"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    piece = F.substring("text", 1, SAMPLE_CHARACTERS)
-    sample = rows.where(drawn < shares[F.col("lang")]).select("lang", piece.alias("piece")).distinct().collect()
+    sample = rows.where(drawn < shares[F.col("lang")]).select("lang", "text").distinct()
+
+    def count(columns: Columns) -> Columns:
+        # The empty word, which no text has, counts the texts.
+        uses = Counter(
+            (lang, word) for lang, text in zip(columns["lang"], columns["text"], strict=True) for word in {"", *plain_words(text)}
+        )
+        return {"lang": [x for x, _ in uses], "word": [w for _, w in uses], "texts": list(uses.values())}
+
+    counted = map_columns(sample, {"lang": "string", "word": "string", "texts": "long"}, count)
     words: dict[str, Counter] = {lang: Counter() for lang in counts}
-    for row in sample:
-        words[row["lang"]].update(set(plain_words(row["piece"])))
-    texts = Counter(row["lang"] for row in sample)
+    for row in counted.groupBy("lang", "word").agg(F.sum("texts").alias("texts")).collect():
+        words[row["lang"]][row["word"]] = row["texts"]
+    texts = {lang: found.pop("", 0) for lang, found in words.items()}
     found = {}
     for lang in sorted(counts, key=lambda x: (-counts[x], x)):
         others = [x for x in counts if x != lang]

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
 
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.llm.batches import Columns, map_columns
+from clickscope.llm.batches import Columns, map_columns, saved
 
 OTHER, END, TARGET, NEGATION, REPORT, THREAT, INSULT = range(7)
 DENIED, QUOTED, AIMED_INSULT, AIMED_THREAT = range(7, 11)
@@ -37,8 +38,6 @@ THREATS = "kill hurt destroy murder töten umbringen verletzen tuer frapper dét
 #: Toxic texts read to learn from, and clean ones for each: they show which words are toxic by chance.
 SAMPLE_TEXTS = 2000
 CLEAN_SHARE = 4
-#: Characters read of each.
-SAMPLE_CHARACTERS = 4000
 #: An insult is a word, or a beginning of so many letters that several words share.
 STEM_LETTERS = (4, 5, 6)
 #: The least number of toxic texts that use an insult, and the least share of its users that are toxic.
@@ -142,15 +141,20 @@ def logistic(x: float) -> float:
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
 
-def without_near_copies(texts: list[str]) -> list[str]:
+def sketch(text: str) -> list[int]:
+    """A few rare word triples of a text, by hash."""
+    words = text.lower().split()
+    triples = {xxhash.xxh64_intdigest(" ".join(words[i : i + 3])) >> 1 for i in range(max(1, len(words) - 2))}
+    return sorted(triples)[:4]
+
+
+def without_near_copies(sketches: dict[int, list[int]]) -> set[int]:
     """One text of each group that shares rare word triples, so that copies don't vote together."""
-    kept, seen = [], set()
-    for text in sorted(set(texts)):
-        words = text.lower().split()
-        sketch = sorted({xxhash.xxh64_intdigest(" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))})[:4]
-        if seen.isdisjoint(sketch):
-            kept.append(text)
-        seen.update(sketch)
+    kept, seen = set(), set()
+    for key, triples in sorted(sketches.items()):
+        if seen.isdisjoint(triples):
+            kept.add(key)
+        seen.update(triples)
     return kept
 
 
@@ -160,6 +164,11 @@ def uses(text: str) -> set[str]:
     return words | {f"{w[:n]}-" for w in words for n in STEM_LETTERS if len(w) >= n}
 
 
+def count_uses(texts: Iterable[str]) -> Counter:
+    """How many texts use each word and stem."""
+    return Counter(w for text in texts for w in uses(text))
+
+
 def chance(toxic: int, clean: int, share: float) -> float:
     """At most how likely so many users of a word are toxic if only ``share`` of all texts are (Chernoff's bound)."""
     users = toxic + clean
@@ -169,22 +178,17 @@ def chance(toxic: int, clean: int, share: float) -> float:
     return math.exp(sum(n * math.log(users * p / n) for n, p in parts if n))
 
 
-def find_insults(toxic: list[str], clean: list[str]) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """Words and stems that toxic texts use and others hardly do.
+def find_insults(counts: Counter, toxic: int, others: Counter, clean: int) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Words and stems that toxic texts use and others hardly do, from how many of each use them.
 
     A number of texts is enough, whatever share of all toxic texts they are, so
     that rare languages teach their insults too. It must be so large that fewer
     than one word is expected to pass by chance.
     """
-    counts, others = Counter(), Counter()
-    for text in toxic:
-        counts.update(uses(text))
     counts = Counter({w: n for w, n in counts.items() if n >= MIN_TEXTS})
-    for text in clean:
-        others.update(uses(text) & counts.keys())
-    rate = {w: n / len(toxic) for w, n in counts.items()}
-    good = {w for w in counts if rate[w] >= MIN_PRECISION * (rate[w] + others[w] / max(1, len(clean)))}
-    share = len(toxic) / max(1, len(toxic) + len(clean))
+    rate = {w: n / toxic for w, n in counts.items()}
+    good = {w for w in counts if rate[w] >= MIN_PRECISION * (rate[w] + others[w] / max(1, clean))}
+    share = toxic / max(1, toxic + clean)
     good = {w for w in good if chance(counts[w], others[w], share) * len(counts) < 1}
     words = {w for w in good if w[-1] != "-"}
     # A stem is worth more than its words only if they are many.
@@ -204,30 +208,62 @@ def fit_weights(rows: list[list[float]], labels: list[int]) -> tuple[float, ...]
 
 
 Model = tuple[tuple[str, ...], tuple[str, ...], tuple[float, ...]]
+#: Without examples, only threats at people count.
+UNTAUGHT: Model = (), (), (-3.0, 3.0, 1.0, 1.0, 4.0, 4.0)
 
 
 def learn(documents: DataFrame, labels: DataFrame, labelled: Column | None = None, sample_texts: int = SAMPLE_TEXTS) -> Model:
     """Insults, stems and clause weights from the ``toxic`` label (0 or 1) of some documents.
 
     Only rows where ``labelled`` holds are used: about ``sample_texts`` toxic
-    ones and ``CLEAN_SHARE`` times as many others, picked by a hash of their id, come to the driver. NULL labels and texts
+    ones and ``CLEAN_SHARE`` times as many others, picked by a hash of their id, are read, each
+    of them whole. Only their sketches, counts of words and matched clauses come to the driver. NULL labels and texts
     teach nothing. Without examples of both labels, only threats at people count.
     """
     marked = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     marked = marked.where(labelled) if labelled is not None else marked
     counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     if len(counts) < 2:
-        return (), (), (-3.0, 3.0, 1.0, 1.0, 4.0, 4.0)
+        return UNTAUGHT
     share = F.when(F.col("toxic") == 1, min(1.0, sample_texts / counts[1])).otherwise(min(1.0, CLEAN_SHARE * sample_texts / counts[0]))
     drawn = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    texts = documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).where("text is not null")
+    texts = documents.select("doc_id", "text").where("text is not null")
     # The sample's size is bounded, so its ids go to the texts and not the other way round.
-    sample = texts.join(F.broadcast(marked.where(drawn < share)), "doc_id").select("toxic", "text").collect()
-    toxic, clean = (without_near_copies([r["text"] for r in sample if r["toxic"] == x]) for x in (1, 0))
-    insults, stems = find_insults(toxic, clean)
-    reader = Scorer(insults, stems, ())
-    rows = [features(reader.matches(t)) for t in [*toxic, *clean]]
-    return insults, stems, fit_weights(rows, [1] * len(toxic) + [0] * len(clean))
+    sample = texts.join(F.broadcast(marked.where(drawn < share)), "doc_id").select("toxic", "text").distinct()
+    sample = saved(sample.select("toxic", "text", F.xxhash64("text").alias("key")))
+
+    def sketches(columns: Columns) -> Columns:
+        return {"toxic": columns["toxic"], "key": columns["key"], "sketch": [sketch(t) for t in columns["text"]]}
+
+    found = map_columns(sample, {"toxic": "int", "key": "long", "sketch": "array<long>"}, sketches).collect()
+    kept = {x: without_near_copies({r["key"]: r["sketch"] for r in found if r["toxic"] == x}) for x in (1, 0)}
+    if not all(kept.values()):
+        return UNTAUGHT
+
+    def kept_texts(columns: Columns, label: int) -> list[str]:
+        rows = zip(columns["toxic"], columns["key"], columns["text"], strict=True)
+        return [text for toxic, key, text in rows if toxic == label and key in kept[label]]
+
+    def count(columns: Columns) -> Columns:
+        toxic, clean = (count_uses(kept_texts(columns, x)) for x in (1, 0))
+        words = [*(toxic | clean)]
+        return {"word": words, "toxic": [toxic[w] for w in words], "clean": [clean[w] for w in words]}
+
+    counted = map_columns(sample, {"word": "string", "toxic": "long", "clean": "long"}, count)
+    counted = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    words = counted.where(F.col("toxic") >= MIN_TEXTS).collect()
+    toxic, clean = (Counter({r["word"]: r[x] for r in words}) for x in ("toxic", "clean"))
+    insults, stems = find_insults(toxic, len(kept[1]), clean, len(kept[0]))
+
+    def match(columns: Columns) -> Columns:
+        reader = scorer((insults, stems, ()))
+        read = [(x, reader.matches(t)) for x in (1, 0) for t in kept_texts(columns, x)]
+        return {"toxic": [x for x, _ in read], "matches": [[found[m] for m in MATCHES] for _, found in read]}
+
+    # In a fixed order, as sums of floats depend on it.
+    matched = sorted(map_columns(sample, {"toxic": "int", "matches": "array<long>"}, match).collect())
+    rows = [features(Counter(dict(zip(MATCHES, r["matches"], strict=True)))) for r in matched]
+    return insults, stems, fit_weights(rows, [r["toxic"] for r in matched])
 
 
 @cache

@@ -96,10 +96,12 @@ def test_grammar_tells_clauses_apart():
 def test_insults_of_a_rare_language_are_learned():
     # Made-up texts: 12 of 1,012 toxic ones are in another language, with an insult of its own.
     toxic = [f"blockhead number{'abcdefghij'[i % 10]}" for i in range(1000)] + ["menudo zopenco"] * 12
-    words, _ = toxicity.find_insults(toxic, ["a plain number", "menudo número"] * 1000)
+    clean = ["a plain number", "menudo número"] * 1000
+    words, _ = toxicity.find_insults(toxicity.count_uses(toxic), len(toxic), toxicity.count_uses(clean), len(clean))
     assert {"blockhead", "zopenco"} <= set(words) and "menudo" not in words
     # With few clean texts to compare, six users may all be toxic by chance.
-    assert "seldom" not in toxicity.find_insults(["seldom"] * 6 + ["blockhead"] * 994, ["plain"] * 10)[0]
+    counts = toxicity.count_uses(["seldom"] * 6 + ["blockhead"] * 994)
+    assert "seldom" not in toxicity.find_insults(counts, 1000, toxicity.count_uses(["plain"] * 10), 10)[0]
 
 
 def test_text_without_letters_has_no_language():

@@ -140,6 +140,13 @@ def test_empty_tables_give_empty_results(documents, spark):
     assert {r["doc_id"] for r in found.collect()} == {4, 5, 6, 7}
 
 
+def test_words_far_into_a_text_teach_its_language(spark):
+    # Made-up texts that start with a long table of numbers.
+    rows = [(1, "10 " * 3000 + "the house and the garden", "en"), (2, "10 " * 3000 + "das Haus und der Garten", "de")]
+    found = langid.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert b"garden" in found["en"] and b"garten" in found["de"]
+
+
 def test_held_out_accuracy(spark, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.01")
     truth = queries.read(spark, folder, "documents").select("doc_id", "lang")
@@ -148,3 +155,12 @@ def test_held_out_accuracy(spark, small_dir):
     labels = queries.read(spark, folder, "labels")
     toxic = queries.toxic_documents(spark, folder).where("held_out").join(labels, "doc_id")
     assert toxic.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.95
+
+
+def test_toxic_documents_of_every_language_are_found(spark, small_dir):
+    folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
+    known = queries.read(spark, folder, "documents").select("doc_id", "lang").join(queries.read(spark, folder, "labels"), "doc_id")
+    found = queries.toxic_documents(spark, folder).where("held_out").join(known.where("lang is not null"), "doc_id")
+    recall = {(r["lang"], r["toxic"]): r["share"] for r in found.groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert all(share > 0.8 if toxic else share < 0.01 for (_, toxic), share in recall.items())
+    assert {lang for lang, toxic in recall if toxic} == {"en", "de", "fr", "es"}

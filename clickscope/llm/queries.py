@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import ann, bpe, chat, decontaminate, langid, pii, sharding, simhash, suffixdedup, toxicity
+from clickscope.llm import alignment, ann, bpe, chat, decontaminate, langid, pii, repair, sharding, simhash, suffixdedup, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A fifth of the documents, picked by id, teaches nothing, so that accuracy can be measured on it.
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
@@ -94,3 +95,20 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     found = toxicity.score(documents, toxicity.learn(documents, labels, ~F.expr(HELD_OUT)))
     return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer align in every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, PIECE_TOKENIZER), "rb") as file:
+        pieces = file.read()
+    found = alignment.link_support(read(spark, folder, "documents"), bpe.read_tokenizer(os.path.join(tokenizers, BYTE_TOKENIZER)), pieces)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repair_digests(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """The faults and the repair of each conversation in ``ids``; those without turns need none."""
+    found = repair.repair(turns)
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    digest = F.sha2(F.coalesce(F.array_join("repaired", "\n"), F.lit("")), 256).alias("repaired_sha256")
+    return ids.distinct().join(found, "conv_id", "left").select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), digest)

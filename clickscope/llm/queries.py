@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import alignment, ann, bpe, chat, decontaminate, langid, pii, repair, sharding, simhash, suffixdedup, toxicity
+from clickscope.llm import alignment, ann, bpe, chat, decontaminate, langid, mixing, pii, repair, sharding, simhash, suffixdedup, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -112,3 +112,11 @@ def repair_digests(turns: DataFrame, ids: DataFrame) -> DataFrame:
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
     digest = F.sha2(F.coalesce(F.array_join("repaired", "\n"), F.lit("")), 256).alias("repaired_sha256")
     return ids.distinct().join(found, "conv_id", "left").select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), digest)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds every document, learned from nine tenths of them."""
+    documents = read(spark, folder, "documents")
+    held_out = F.expr("crc32(cast(doc_id as string)) % 10 = 0")
+    found = mixing.score(documents, mixing.learn(documents, ~held_out, F.col("lang")))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

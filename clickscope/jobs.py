@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickscope.operators import anomalies as anomaly_ops
 from clickscope.operators import approx as approx_ops
@@ -28,6 +29,8 @@ from clickscope.plans import batch as batch_plan
 from clickscope.plans import catalog as catalog_plan
 from clickscope.plans import history as history_plan
 from clickscope.plans import incremental
+from clickscope.plans import nightly
+from clickscope.plans import published
 from clickscope.plans import sinks
 from clickscope.sources import exports, landing, synthetic, tables
 from clickscope.sparkenv import scratch_path
@@ -179,7 +182,8 @@ def category_daily_units(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts per column of the five shop tables."""
-    return quality_ops.null_profile({name: tables.read_table(spark, folder, name) for name in tables.SCHEMAS})
+    names = ["site_events", "shop_orders", "order_lines", "products", "landing_lines"]
+    return quality_ops.null_profile({name: tables.read_table(spark, folder, name) for name in names})
 
 
 def vocabulary_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,6 +300,14 @@ def batch_analytics_run(spark: SparkSession, folder: str, run_ts: dt.datetime =
                                 tables.products(spark, folder), scratch_path(spark, "batch-sink"), prefix, run_ts)
 
 
+def nightly_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The six result tables kept current by a run for every day of arrivals; their rows and control totals after each run."""
+    results = published.PublishedTables(spark, scratch_path(spark, "nightly-tables"))
+    nightly.run_pending(results, tables.site_events(spark, folder), tables.shop_orders(spark, folder), tables.products(spark, folder))
+    history = nightly.run_history(results)
+    return history.select(F.col("run").cast("date").alias("run_date"), "table_name", "row_count", "control_total")
+
+
 def kpi_history_append(spark: SparkSession, folder: str) -> DataFrame:
     """KPI snapshots of two runs (and a repeated run) appended to a new history table."""
     history = scratch_path(spark, "kpi-history")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions import safe_ratio, utc_date, utc_hour, week_start
@@ -51,7 +51,16 @@ def _kpi_aggs():
 def kpi_snapshot(events: DataFrame, orders: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """One row: event and order row counts, revenue, average order value, conversion,
     stamped with the run's id and instant."""
-    agg = _tagged_union(events, orders).agg(*_kpi_aggs())
+    return _stamped(_tagged_union(events, orders).agg(*_kpi_aggs()), run_ts)
+
+
+def add_snapshots(snapshots: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """One snapshot of all rows that several snapshots of different rows cover."""
+    return _stamped(snapshots.agg(F.sum("total_events").alias("events"), F.sum("total_orders").alias("orders"),
+                                  F.sum("total_revenue").alias("revenue")), run_ts)
+
+
+def _stamped(agg: DataFrame, run_ts: dt.datetime) -> DataFrame:
     if run_ts.tzinfo is None:
         run_ts = run_ts.replace(tzinfo=dt.timezone.utc)
     return agg.select(
@@ -121,10 +130,14 @@ def top_products_placeholder(orders: DataFrame, products: DataFrame) -> DataFram
     the catalog lacks it), each with the order row count; empty without orders.
     The count is a scalar subquery, so no join is planned.
     """
-    sold = orders.agg(F.count(F.lit(1))).scalar()
+    return credited_to_first_product(orders.agg(F.count(F.lit(1))).scalar(), products)
+
+
+def credited_to_first_product(sold: Column, products: DataFrame) -> DataFrame:
+    """``sold`` orders credited to product 1, as :func:`top_products_placeholder` does."""
     listed = (products.where(F.col("product_id") == F.lit(1))
               .select("product_id", F.col("brand").alias("product_name"), "category", "price"))
-    unlisted = (orders.sparkSession.range(1)
+    unlisted = (products.sparkSession.range(1)
                 .select(F.lit(1).cast("long").alias("product_id"), F.lit(None).cast("string").alias("product_name"),
                         F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("price"))
                 .where(~listed.exists()))

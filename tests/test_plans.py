@@ -20,16 +20,13 @@ LAZY = [
     "orphan_order_lines", "duplicate_catalog_keys", "buyers_without_events", "late_arrival_report",
     "load_events_tsv", "load_orders_tsv", "load_catalog_tsv", "landing_quarantine", "catalog_upsert",
     "co_viewed_pairs", "bought_together_rules", "approx_daily_active_users", "approx_segment_sessions",
-    "approx_order_value_quantiles", "approx_top_viewed_products", "stream_daily_active_users",
-    "stream_dedup_events", "stream_hourly_funnel", "stream_session_windows", "total_events",
+    "approx_order_value_quantiles", "approx_top_viewed_products", "total_events",
 ]
 
 # Reports whose single-partition steps are bounded by construction: a top-100
-# ranking, a global sort (range-partitioned), the per-arrival-hour watermark
-# table, and one-row aggregates.
+# ranking, a global sort (range-partitioned) and one-row aggregates.
 BOUNDED_SINGLE_PARTITION = {
     "top_users_by_events", "top_products_by_lines", "top_products_placeholder", "kpi_snapshot",
-    "stream_daily_active_users", "stream_dedup_events", "stream_hourly_funnel", "stream_session_windows",
     "approx_order_value_quantiles", "approx_top_viewed_products", "null_profile", "bought_together_rules",
     "total_events",
 }

@@ -46,7 +46,9 @@ from clickscope.sparkenv import scratch_path
 #: Ends that a piece of a merge holds, groups written out at once, characters aligned at once.
 PIECE, WRITTEN, TOGETHER = 1 << 16, 1 << 14, 1 << 20
 #: Words kept in a worker's memory with their tokens; beyond it, only those used since then stay.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 400_000, 64
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 200_000, 64
+#: Documents whose tokens, and documents whose links, are held in memory at once.
+ALIGNED_ROWS, COUNTED_ROWS = 500, 2_000
 #: The mark of B's ids among those of both, and what stands for a word that B doesn't spell.
 FROM_B, UNKNOWN = np.uint32(1 << 31), np.uint32((1 << 32) - 1)
 UNSPELLED = UNKNOWN.tobytes()
@@ -280,7 +282,7 @@ def align(documents: DataFrame, byte_tokenizer: str, piece_model: bytes) -> Data
             "groups_sha256": [x.digest for x in found],
         }
 
-    return map_columns(documents.select("doc_id", "text"), ALIGNED, run)
+    return map_columns(documents.select("doc_id", "text"), ALIGNED, run, ALIGNED_ROWS)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -290,7 +292,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
         pairs, n = np.unique(np.frombuffer(b"".join(columns["links"]), np.int64), return_counts=True)
         return {"pair": pairs, "n": n}
 
-    return map_columns(aligned.select("links"), {"pair": "long", "n": "long"}, run).groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = map_columns(aligned.select("links"), {"pair": "long", "n": "long"}, run, COUNTED_ROWS)
+    return counted.groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def link_support(documents: DataFrame, byte_tokenizer: str, piece_model: bytes) -> DataFrame:
@@ -320,4 +323,4 @@ def link_support(documents: DataFrame, byte_tokenizer: str, piece_model: bytes)
         }
 
     fields = {name: kind for name, kind in ALIGNED.items() if name != "links"}
-    return map_columns(aligned, fields | {"n_links": "long", "n_best": "long", "count_sum": "long"}, run)
+    return map_columns(aligned, fields | {"n_links": "long", "n_best": "long", "count_sum": "long"}, run, COUNTED_ROWS)

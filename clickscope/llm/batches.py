@@ -32,8 +32,8 @@ def ddl(fields: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
 
 
-def map_columns(frame: DataFrame, fields: dict[str, str], function: Callable[[Columns], Columns]) -> DataFrame:
-    """Apply ``function`` to each Arrow batch of ``frame``.
+def map_columns(frame: DataFrame, fields: dict[str, str], function: Callable[[Columns], Columns], rows: int | None = None) -> DataFrame:
+    """Apply ``function`` to each Arrow batch of ``frame``, or to ``rows`` rows at a time if that takes less memory.
 
     ``function`` gets a dict of column name to list of Python values and returns
     one for ``fields`` (column name to type). NULL arrives as None, and integers
@@ -43,8 +43,8 @@ def map_columns(frame: DataFrame, fields: dict[str, str], function: Callable[[Co
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(function(batch.to_pydict()), schema=schema)
+            for first in range(0, batch.num_rows, rows or batch.num_rows):
+                yield pa.RecordBatch.from_pydict(function(batch.slice(first, rows).to_pydict()), schema=schema)
 
     return frame.mapInArrow(run, ddl(fields))
 

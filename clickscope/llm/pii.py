@@ -30,7 +30,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What may be an identifier in another notation: a token with four digits or an at sign.
-LIKELY = re.compile(r"(?<!\S)(?=[^\s0-9@]*(?:@|[0-9](?:[^\s0-9]*[0-9]){3}))[^\s,;]{5,80}")
+LIKELY = re.compile(r"(?<!\S)(?=[^\s0-9@]*(?:@|[0-9](?:[^\s0-9]*[0-9]){3}))[^\s,;]{5,}")
 CONTEXT_CHARACTERS = 40
 
 ROUNDS = 3
@@ -63,7 +63,7 @@ def base_spans(text: str) -> list[Span]:
             spans.append((begin, 0, found.end()))
             free = found.end()
     for found in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in found[0].split(".")):
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found[0].split("."))):
             spans.append((found.start(), 1, found.end()))
     for found in CARD.finditer(text):
         digits = found[0].replace(" ", "").replace("-", "")

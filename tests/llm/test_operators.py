@@ -164,3 +164,13 @@ def test_toxic_documents_of_every_language_are_found(spark, small_dir):
     recall = {(r["lang"], r["toxic"]): r["share"] for r in found.groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).collect()}
     assert all(share > 0.8 if toxic else share < 0.01 for (_, toxic), share in recall.items())
     assert {lang for lang, toxic in recall if toxic} == {"en", "de", "fr", "es"}
+
+
+def test_address_parts_may_have_any_number_of_zeros():
+    zeros = "0" * 5000
+    assert pii.base_spans(f"{zeros}1.2.3.4 {zeros}.0.0.0 1.2.3.256")[:2] == [(0, 1, 5007), (5008, 1, 10014)]
+
+
+def test_a_likely_identifier_is_whole():
+    token = "id:" + "4711-" * 40
+    assert pii.LIKELY.search(f"see {token} here")[0] == token

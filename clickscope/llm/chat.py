@@ -8,7 +8,9 @@ escapes it, so a text can never end its own turn and every string can be read ba
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, MORE, CLOSE = "<|turn|>", "<|text|>", "<|more|>", "</s>"
@@ -16,6 +18,8 @@ TURN, TEXT, MORE, CLOSE = "<|turn|>", "<|text|>", "<|more|>", "</s>"
 MARK_BEGIN = r"(<\|?|\[)"
 MARK_REST = r"(turn\|>|text\|>|more\|>|/?s>|/?INST\]|im_start\|>|im_end\|>)"
 LEARNED_ROLES = ("assistant",)
+#: Characters of a block in which learned texts are looked up.
+BLOCK_CHARS = 4096
 
 
 def escape(text: Column) -> Column:
@@ -26,51 +30,29 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, MARK_BEGIN + r"\\(\\*)" + MARK_REST, "$1$2$3")
 
 
-def merged_turns(turns: Column) -> Column:
-    """Sorted turns with neighbours of one role merged: structs of ``role`` and ``texts``."""
-    last = F.size(turns) - 1
-    begins = F.filter(
-        F.sequence(F.lit(0), last), lambda i: (i == 0) | (turns[i]["role"] != F.get(turns, i - 1)["role"])
-    )
-
-    def run(begin: Column, number: Column) -> Column:
-        stop = F.coalesce(F.get(begins, number + 1), last + 1)
-        texts = F.transform(F.slice(turns, begin + 1, stop - begin), lambda t: t["text"])
-        return F.struct(turns[begin]["role"].alias("role"), texts.alias("texts"))
-
-    return F.transform(begins, run)
-
-
-def segments(merged: Column) -> Column:
-    """The string in order, as structs of ``text`` and ``learned`` (whether the loss counts it)."""
-
-    def segment(text: Column, learned: Column) -> Column:
-        return F.struct(text.alias("text"), learned.alias("learned"))
-
-    def of_turn(turn: Column) -> Column:
-        head = F.concat(F.lit(TURN), turn["role"], F.lit(TEXT))
-        learned = turn["role"].isin(*LEARNED_ROLES)
-        texts = F.transform(
-            turn["texts"],
-            lambda t, i: F.array(segment(F.when(i == 0, head).otherwise(MORE), F.lit(False)), segment(t, learned)),
-        )
-        return F.concat(F.flatten(texts), F.array(segment(F.lit(CLOSE), F.lit(False))))
-
-    return F.flatten(F.transform(merged, of_turn))
-
+def bound(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of ``value``, which is worked out once and not again wherever ``function`` names it in a lambda."""
+    return F.transform(F.array(value), function)[0]
 
-def loss_spans(parts: Column) -> Column:
-    """Start and end (code points, end exclusive) of each learned segment."""
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
-    def add(done: Column, part: Column) -> Column:
-        end = done["at"] + F.length(part["text"])
-        span = F.array(F.struct(done["at"].alias("start"), end.alias("end")))
-        return F.struct(
-            end.alias("at"), F.when(part["learned"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans")
-        )
+def merged_turns(turns: DataFrame) -> DataFrame:
+    """One row for each run of neighbouring turns of one role: ``conv_id``, ``run``, ``role``, ``texts`` and ``spans``.
 
-    return F.aggregate(parts, nothing, add, lambda done: done["spans"])
+    ``turns`` holds each conversation's sorted structs. ``spans`` are the start and end
+    (code points, end exclusive) of each text in the conversation's string.
+    """
+    rows = turns.select("conv_id", F.posexplode("turns").alias("place", "turn")).select("conv_id", "place", "turn.role", "turn.text")
+    in_order = Window.partitionBy("conv_id").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("begins", F.coalesce(F.lag("role").over(in_order) != F.col("role"), F.lit(True)))
+    opening = F.length("role") + len(TURN + TEXT) + F.when(F.col("place") == 0, 0).otherwise(len(CLOSE))
+    before = F.when(F.col("begins"), opening).otherwise(len(MORE))
+    end = F.sum(before + F.length("text")).over(so_far).cast("int")
+    rows = rows.select("*", F.sum(F.col("begins").cast("int")).over(so_far).alias("run"), end.alias("end"))
+    span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
+    texts = F.array_sort(F.collect_list(F.struct("place", "text", span.alias("span"))))
+    merged = rows.groupBy("conv_id", "run").agg(F.first("role").alias("role"), texts.alias("texts"))
+    return merged.select("conv_id", "run", "role", F.col("texts.text").alias("texts"), F.col("texts.span").alias("spans"))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -79,29 +61,48 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; NULL roles and texts
     count as empty. Rows of one turn number stand by role, then text, and repeated
     rows stay. Rows without ``conv_id`` form one conversation. A conversation is one
-    string, so its turns meet in one task; conversations never do.
+    string, so its turns meet in one task; conversations never do. The work grows
+    with the number of turns. ``loss_spans`` are the start and end (code points, end exclusive)
+    of each learned text.
     """
-    role, text = escape(F.coalesce("role", F.lit(""))), escape(F.coalesce("text", F.lit("")))
-    turn = F.struct("turn", role.alias("role"), text.alias("text"))
-    sorted_turns = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    merged = sorted_turns.select("conv_id", merged_turns(F.col("turns")).alias("merged"))
-    parts = merged.select("conv_id", segments(F.col("merged")).alias("parts"))
-    joined = F.array_join(F.transform("parts", lambda p: p["text"]), "")
-    return parts.select("conv_id", joined.alias("formatted"), loss_spans(F.col("parts")).alias("loss_spans"))
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    given = turns.select("conv_id", F.struct("turn", role.alias("role"), text.alias("text")).alias("turn"))
+    escaped = F.transform(
+        F.array_sort(F.collect_list("turn")), lambda t: F.struct(escape(t["role"]).alias("role"), escape(t["text"]).alias("text"))
+    )
+    merged = merged_turns(given.groupBy("conv_id").agg(escaped.alias("turns")))
+    string = F.concat(F.lit(TURN), F.col("role"), F.lit(TEXT), F.array_join("texts", MORE), F.lit(CLOSE))
+    learned = F.when(F.col("role").isin(*LEARNED_ROLES), F.col("spans")).otherwise(F.array())
+    runs = merged.select("conv_id", F.struct("run", string.alias("string"), learned.alias("spans")).alias("run"))
+    joined = runs.groupBy("conv_id").agg(F.array_sort(F.collect_list("run")).alias("runs"))
+    return joined.select("conv_id", F.array_join("runs.string", "").alias("formatted"), F.flatten("runs.spans").alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted string as they were given: structs of ``role`` and ``text``."""
-    closed = F.split(formatted, CLOSE)
 
-    def rows(turn: Column) -> Column:
-        halves = F.split(F.substring(turn, len(TURN) + 1, 2**31 - 1), r"<\|text\|>")
-        role = unescape(halves[0]).alias("role")
-        return F.transform(F.split(halves[1], r"<\|more\|>"), lambda t: F.struct(role, unescape(t).alias("text")))
+    def rows(halves: Column) -> Column:
+        return F.transform(
+            F.split(halves[1], r"<\|more\|>"), lambda t: F.struct(unescape(halves[0]).alias("role"), unescape(t).alias("text"))
+        )
 
-    return F.flatten(F.transform(F.slice(closed, 1, F.size(closed) - 1), rows))
+    def of_turn(turn: Column) -> Column:
+        return bound(F.split(F.substring(turn, len(TURN) + 1, 2**31 - 1), r"<\|text\|>"), rows)
+
+    return bound(F.split(formatted, CLOSE), lambda closed: F.flatten(F.transform(F.slice(closed, 1, F.size(closed) - 1), of_turn)))
 
 
 def learned_texts(formatted: Column, spans: Column) -> Column:
-    """The texts under the loss mask, unescaped."""
-    return F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"])))
+    """The texts under the loss mask, unescaped.
+
+    The string is cut into blocks first, as reaching a character means reading all before it.
+    """
+
+    def read(blocks: Column, span: Column) -> Column:
+        first = F.floor(span["start"] / BLOCK_CHARS).cast("int")
+        count = F.floor(span["end"] / BLOCK_CHARS).cast("int") - first + 1
+        near = F.array_join(F.slice(blocks, first + 1, count), "")
+        return unescape(F.substring(near, span["start"] - first * BLOCK_CHARS + 1, span["end"] - span["start"]))
+
+    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    return bound(blocks, lambda b: F.transform(spans, lambda s: read(b, s)))

@@ -28,6 +28,8 @@ MAX_CLUSTERS = 4096
 PROBE_SHARE = 1.0
 #: Vectors of one cluster that a task holds at once; larger clusters are split.
 BLOCK_VECTORS = 8192
+#: Queries that a task holds at once. Each block of vectors meets each block of queries.
+BLOCK_QUERIES = 8192
 #: Width of the error bound in standard deviations.
 BOUND = 3.0
 SEED = 7
@@ -121,8 +123,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, probe_share: floa
     """
     good = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("asks"))
     good = good.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    sizes = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size, count = (sizes["size"], sizes["count"]) if sizes else (1, 0)
+    sizes = good.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("vectors"), F.count_if("asks").alias("queries"))
+    most = sizes.orderBy(F.desc("vectors"), "size").first()
+    size, count, queries = most or (1, 0, 0)
+    query_blocks = max(1, math.ceil(queries / BLOCK_QUERIES))
     good = good.where(F.size("embedding") == size)
     index = vectors.sparkSession.sparkContext.broadcast(fit(good, count, size))
 
@@ -153,9 +157,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, probe_share: floa
     coded = saved(good.drop("asks").mapInArrow(code, ddl(coded_fields)))
     blocks = coded.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     block = F.expr("cast(pmod(xxhash64(vec_id), blocks) as int)").alias("block")
-    dealt = coded.join(blocks, "cluster").select(*coded_fields, block)
+    every_query_block = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block")
+    dealt = coded.join(blocks, "cluster").select(*coded_fields, block, every_query_block)
     asked = good.where("asks").drop("asks").mapInArrow(probe, "cluster int, query_id long, embedding array<double>")
-    asked = asked.join(blocks, "cluster").select("cluster", "query_id", "embedding", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    query_block = F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int").alias("query_block")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    asked = asked.join(blocks, "cluster").select("cluster", "query_id", "embedding", query_block, every_block)
 
     found_fields = {"query_id": "long", "vec_id": "long", "score": "double"}
     schema = arrow_schema(found_fields)
@@ -165,7 +172,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, probe_share: floa
             return schema.empty_table()
         return pa.Table.from_pydict(search_block(left, right, index.value, k), schema=schema)
 
-    keys = ["cluster", "block"]
+    keys = ["cluster", "block", "query_block"]
     found = dealt.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, ddl(found_fields))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -34,6 +34,8 @@ TARGETS = "you your you're u he she they him her them du dich dir ihr euch sie t
 NEGATIONS = "not no never isn't aren't don't nicht kein keine nie pas jamais ne nunca jamás"
 REPORTS = "said says called calls wrote quoted sagte sagt nannte schrieb dit disait appelé écrit dijo dice llamó escribió"
 THREATS = "kill hurt destroy murder töten umbringen verletzen tuer frapper détruire matar herir destruir"
+#: Each word's part in the grammar. No such word can be learned as an insult.
+PARTS = {w: s for s, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS)) for w in words.split()}
 
 #: Toxic texts read to learn from, and clean ones for each: they show which words are toxic by chance.
 SAMPLE_TEXTS = 2000
@@ -92,8 +94,7 @@ class Scorer:
     """Insults and clause weights, ready to score texts."""
 
     def __init__(self, insults: tuple[str, ...], stems: tuple[str, ...], weights: tuple[float, ...]):
-        symbols = {w: s for s, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS)) for w in words.split()}
-        symbols |= dict.fromkeys(insults, INSULT)
+        symbols = PARTS | dict.fromkeys(insults, INSULT)
         self.weights = weights
         stem = re.compile("|".join(map(re.escape, stems)) or r"(?!)")
 
@@ -159,8 +160,8 @@ def without_near_copies(sketches: dict[int, list[int]]) -> set[int]:
 
 
 def uses(text: str) -> set[str]:
-    """The different words of a text, and their stems with a trailing hyphen."""
-    words = {w for w in WORD.findall(text.lower()) if len(w) >= min(STEM_LETTERS)}
+    """The different words of a text, of any length, and their stems with a trailing hyphen."""
+    words = set(WORD.findall(text.lower())) - PARTS.keys()
     return words | {f"{w[:n]}-" for w in words for n in STEM_LETTERS if len(w) >= n}
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,21 +170,33 @@ def drop_line_counts(lines: DataFrame) -> DataFrame:
     return line_counts(checked_drops(lines))
 
 
+def raw_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text reader or stream with the file and the split of it that they come from."""
+    return text.select(F.col("_metadata.file_path").alias("drop_name"), F.col("_metadata.file_block_start").alias("split"),
+                       F.col("value").alias("line"))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Landing-line rows of :func:`raw_lines`, numbered from 1 in each file, however many tasks read it.
+
+    Every split counts its own lines. The sum over a file's earlier splits is then where
+    a split's numbers begin, so no line is moved or sorted to be numbered.
+    """
+    # Within a split, ids rise by one from line to line.
+    placed = raw.withColumn("_id", F.monotonically_increasing_id())
+    splits = placed.groupBy("drop_name", "split").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("drop_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    begins = splits.select("drop_name", "split", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_begin"))
+    numbered = placed.join(begins, ["drop_name", "split"]).withColumn("line_number", F.col("_id") + F.col("_begin"))
+    return numbered.select(F.xxhash64("drop_name", "line_number").alias("line_id"), "drop_name", "line_number", "line")
+
+
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Landing-line rows of the tab-separated files under ``path``, each file one drop.
 
-    A file's first line, whatever it names, is its header and has number 1. All
-    lines, the first included, also come as data with number 2: the loaders drop
-    lines that equal their header.
+    A file's first line, whatever it names, is its header and has number 1.
     """
-    text = spark.read.option("lineSep", "\n").text(path)
-    raw = text.select(F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_path").alias("drop_name"),
-                      F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line"))
-    # Rows of a file's first block keep their order, so the first has the least id.
-    headers = (raw.where(F.col("_start") == 0).groupBy("drop_name")
-               .agg(F.min(F.struct("line_id", "line")).alias("_first"))
-               .select("_first.line_id", "drop_name", F.lit(1).alias("line_number"), "_first.line"))
-    return headers.unionByName(raw.select("line_id", "drop_name", F.lit(2).alias("line_number"), "line"))
+    return number_lines(raw_lines(spark.read.option("lineSep", "\n").text(path)))
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

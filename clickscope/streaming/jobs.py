@@ -65,32 +65,22 @@ def append_events(events: DataFrame, target: str, checkpoint: str,
                         checkpoint, available_now)
 
 
-def landing_lines_of(files: DataFrame) -> DataFrame:
-    """Whole drop files (``path``, ``value``) as landing-line rows numbered from 1."""
-    return files.select(
-        F.col("path").alias("drop_name"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line"),
-    ).where(~((F.col("line") == "") & (F.col("_pos") == F.size(F.split(F.col("value"), "\n", -1)) - 1))).select(
-        (F.col("_pos") + 1).cast("int").alias("line_number"), "drop_name", "line",
-        F.xxhash64("drop_name", "_pos").alias("line_id"))
-
-
 def ingest_drops(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                  files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Ingest raw drop files as they land: typed rows appended to ``events``,
     ``orders`` and ``catalog`` tables, rejected lines to ``quarantine`` and per-drop
     counts to ``drop_counts`` under ``out_root``.
 
-    Each drop file is read whole so its lines keep their numbers. Every output is
+    Large drops are read by many tasks, and lines keep their numbers. Every output is
     partitioned by batch id and written with dynamic partition overwrite, so a
     replayed batch replaces its own earlier attempt: each file lands exactly once.
     """
     root = source.rstrip("/")
-    files = (spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-             .option("maxFilesPerTrigger", files_per_batch).load(source)
-             # A drop is named by its path below the watched folder.
-             .select(F.regexp_extract(F.col("_metadata.file_path"), re.escape(root) + "/(.*)$", 1).alias("path"),
-                     "value"))
+    files = (spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", True)
+             .option("maxFilesPerTrigger", files_per_batch).load(source))
+    # A drop is named by its path below the watched folder.
+    name = F.regexp_extract("drop_name", re.escape(root) + "/(.*)$", 1)
+    lines = landing.raw_lines(files).withColumn("drop_name", name)
 
     def write(df: DataFrame, name: str, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -99,7 +89,7 @@ def ingest_drops(spark: SparkSession, source: str, out_root: str, checkpoint: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Each line is parsed once per batch; the five outputs reuse the parsed lines.
-        checked = {k: c.persist() for k, c in landing.checked_drops(landing_lines_of(batch)).items()}
+        checked = {k: c.persist() for k, c in landing.checked_drops(landing.number_lines(batch)).items()}
         try:
             write(landing.kept_rows(checked["events.csv"], "events.csv"), "events", batch_id)
             write(landing.kept_rows(checked["orders.csv"], "orders.csv"), "orders", batch_id)
@@ -110,7 +100,7 @@ def ingest_drops(spark: SparkSession, source: str, out_root: str, checkpoint: st
             for c in checked.values():
                 c.unpersist()
 
-    return start_stream(files.writeStream.foreachBatch(process), checkpoint, available_now)
+    return start_stream(lines.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -9,6 +9,7 @@ from clickscope.operators.attribution import last_touch
 from clickscope.operators.funnel import daily_funnel
 from clickscope.operators.metrics import kpi_snapshot, top_products_by_lines, top_products_placeholder
 from clickscope.operators.sessions import sessionize
+from clickscope.sources import landing
 from clickscope.sources.landing import read_tsv
 from clickscope.sources.tables import EVENT_COLUMNS, SHOP_ORDERS_SCHEMA, SITE_EVENTS_SCHEMA
 from clickscope.sparkenv import scratch_path
@@ -208,3 +209,23 @@ def test_tsv_columns_are_matched_by_header_name(spark):
         f.write(text)
     rows = sorted(map(tuple, load_catalog(spark, folder).collect()), key=str)
     assert rows == sorted([(7, "toys", "Acme", 9.5), (8, None, "No Price", None), (None, "books", "Bad", None)], key=str)
+
+
+def test_lines_keep_their_numbers_in_split_files(spark, tmp_path):
+    # Made-up drops: empty and long lines, a carriage return, a file without a last line end, an empty file.
+    texts = {"a.csv": [f"line {i}" * (i % 7) for i in range(300)], "b.csv": ["x" * 900, "", "y\r", "", "é"], "c.csv": []}
+    for name, lines in texts.items():
+        end = "" if name == "b.csv" or not lines else "\n"
+        (tmp_path / name).write_bytes(("\n".join(lines) + end).encode())
+    settings = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = landing.lines_from_files(spark, str(tmp_path))
+        assert landing.raw_lines(spark.read.text(str(tmp_path))).select("split").distinct().count() > 20
+        rows = sorted((r["drop_name"].rsplit("/", 1)[1], r["line_number"], r["line"]) for r in found.collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert rows == [(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)]

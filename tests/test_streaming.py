@@ -148,6 +148,9 @@ def test_ingest_counts_match_batch_loaders(spark, small_dir):
     want = {r.drop_name: (r.kept_rows, r.quarantined_lines) for r in landing.drop_line_counts(lines).collect()}
     assert counts == want
     assert spark.read.parquet(f"{out}/events").count() == landing.load_events_drops(lines).count()
+    rejected = ["drop_name", "line_number", "reason"]
+    found = spark.read.parquet(f"{out}/quarantine").select(*rejected).collect()
+    assert sorted(found) == sorted(landing.quarantine(lines).select(*rejected).collect())
 
 
 def test_arriving_orders_get_the_batch_attribution(spark, odd_dir):

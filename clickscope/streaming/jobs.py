@@ -66,18 +66,20 @@ def append_events(events: DataFrame, target: str, checkpoint: str,
 
 
 def ingest_drops(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                 files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                 bytes_per_batch: int = 1 << 30, available_now: bool = True) -> StreamingQuery:
     """Ingest raw drop files as they land: typed rows appended to ``events``,
     ``orders`` and ``catalog`` tables, rejected lines to ``quarantine`` and per-drop
     counts to ``drop_counts`` under ``out_root``.
 
+    A micro-batch takes as many waiting drops as ``bytes_per_batch`` holds, and at least one, so
+    their number grows with the volume and not with the number of small files.
     Large drops are read by many tasks, and lines keep their numbers. Every output is
     partitioned by batch id and written with dynamic partition overwrite, so a
     replayed batch replaces its own earlier attempt: each file lands exactly once.
     """
     root = source.rstrip("/")
     files = (spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", True)
-             .option("maxFilesPerTrigger", files_per_batch).load(source))
+             .option("maxBytesPerTrigger", bytes_per_batch).load(source))
     # A drop is named by its path below the watched folder.
     name = F.regexp_extract("drop_name", re.escape(root) + "/(.*)$", 1)
     lines = landing.raw_lines(files).withColumn("drop_name", name)

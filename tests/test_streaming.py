@@ -153,6 +153,18 @@ def test_ingest_counts_match_batch_loaders(spark, small_dir):
     assert sorted(found) == sorted(landing.quarantine(lines).select(*rejected).collect())
 
 
+def test_waiting_drops_share_a_micro_batch(spark):
+    source, out, ckpt = scratch_path(spark, "drops"), scratch_path(spark, "ingest"), scratch_path(spark, "ckpt")
+    for i in range(5):
+        os.makedirs(os.path.join(source, str(i)))
+        with open(os.path.join(source, str(i), "catalog.csv"), "w", encoding="utf-8") as f:
+            f.write(f"product_id\tcategory\tbrand\tprice\n{i}\ttoys\tacme\t1.5\n")
+    stream_jobs.ingest_drops(spark, source, out, ckpt).awaitTermination()
+    counts = spark.read.parquet(f"{out}/drop_counts").collect()
+    assert sorted(r.drop_name for r in counts) == [f"{i}/catalog.csv" for i in range(5)]
+    assert {(r.kept_rows, r.quarantined_lines, r.batch_id) for r in counts} == {(1, 0, 0)}
+
+
 def test_arriving_orders_get_the_batch_attribution(spark, odd_dir):
     from clickscope.operators.attribution import last_touch
     events, orders = tables.site_events(spark, odd_dir), tables.shop_orders(spark, odd_dir)

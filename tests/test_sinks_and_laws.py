@@ -125,3 +125,20 @@ def test_command_line_runs_a_report(spark, small_dir):
     got = read_back(spark, out)
     from clickscope.operators.metrics import events_by_type
     assert _same(got, events_by_type(tables.site_events(spark, small_dir)))
+
+
+def test_the_batch_moves_no_session_tokens(spark, small_dir, monkeypatch):
+    import pytest
+    from clickscope.plans import batch
+    from clickscope.sources import tables
+    seen = []
+
+    def stop(events):
+        seen.extend(events.columns)
+        raise InterruptedError
+
+    monkeypatch.setattr(batch, "sessionize", stop)
+    read = [t(spark, small_dir) for t in (tables.site_events, tables.shop_orders, tables.products)]
+    with pytest.raises(InterruptedError):
+        batch.run_batch(spark, *read, "unused", write=lambda *args: "")
+    assert "user_id" in seen and "session_id" not in seen

@@ -67,6 +67,26 @@ def test_suffixes_come_in_order():
         assert sorted(order.tolist()) == places.tolist() and strings == sorted(strings)
 
 
+def test_strings_are_equal_if_their_fifty_bytes_are():
+    # Made-up strings: the second differs from the first behind its 50 bytes, the third in the last of them.
+    start = bytes(range(60, 109))
+    text = b"".join([start + b"aX", start + b"aY", start + b"bX"])
+    found = suffixdedup.least_holders(np.frombuffer(text, np.uint8), np.array([0, 51, 102]), np.array([7, 3, 1]))
+    assert found.tolist() == [3, 3, 1]
+
+
+def test_anchors_do_not_depend_on_how_many_places_are_handled_at_once(monkeypatch):
+    text, ends = np.random.default_rng(5).integers(97, 101, 3000).astype(np.uint8), np.array([1200, 1230, 3000])
+
+    def by_place():
+        found = suffixdedup.segments(text, ends)
+        return dict(zip(suffixdedup.ranges(found.start, found.strings).tolist(), np.repeat(found.anchor, found.strings).tolist(), strict=True))
+
+    whole = by_place()
+    monkeypatch.setattr(suffixdedup, "CHUNK", 100)
+    assert by_place() == whole and len(whole) == 3000 - 49 * 2 - 30
+
+
 def test_passages_with_few_edits_are_found():
     # A made-up benchmark item of 120 bytes allows 9 edits.
     item = "".join(RANDOM.choices("abcdefgh ", k=120))
